@@ -26,6 +26,9 @@ from casework.plans import transform
 from casework.sources.tables import RawTables
 
 
+RESOLUTION_STATUS_DEFAULT = "Open"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the checkpoint folder and cut its lineage."""
     return df.checkpoint(eager=True)
@@ -139,8 +142,11 @@ def plan_core_load(transformed_customers: DataFrame, transformed_complaints: Dat
     if not first_load:
         new_resolutions = new_resolutions.join(stored_resolutions.select("resolution_seq"), "resolution_seq",
                                                "left_anti")
+    # The stored status defaults to Open when the record carries none.
     new_resolutions = new_resolutions.select(
-        "resolution_seq", "complaint_id", "complaint_uuid", "resolution_status", "resolution_date",
+        "resolution_seq", "complaint_id", "complaint_uuid",
+        F.coalesce(F.col("resolution_status"), F.lit(RESOLUTION_STATUS_DEFAULT)).alias("resolution_status"),
+        "resolution_date",
         "resolution_notes", F.col("resolution_time_hours").cast("double").alias("resolution_time_hours"),
         "resolver_name", "customer_satisfaction_score", "created_at")
     resolutions = new_resolutions.select(*stored_resolutions.columns)

@@ -101,13 +101,14 @@ class SeverityRules:
         return next(t for t in self.tiers if t.name == name)
 
     def classify(self, clean: Column | str, stated: Column | str | None = None,
-                 default: str = cfg.DEFAULT_SEVERITY) -> Column:
+                 default: str = cfg.DEFAULT_SEVERITY, lowered: bool = False) -> Column:
         """First tier with a keyword found as a substring of the lower-cased text.
 
         Without a hit: the stated value as given when it is neither NULL nor
-        empty, else ``default``.
+        empty, else ``default``. Pass ``lowered=True`` with a column that is
+        already lower-cased: the text is then not lower-cased once per keyword.
         """
-        text = F.lower(_c(clean))
+        text = _c(clean) if lowered else F.lower(_c(clean))
         if stated is None:
             fallback = F.lit(default)
         else:
@@ -151,9 +152,9 @@ def urgency(score: Column | str, priority: Column | str) -> Column:
     return (_c(score) * (F.lit(5) - _c(priority))).cast("int")
 
 
-def lexicon_hits(text: Column | str, words: tuple) -> Column:
+def lexicon_hits(text: Column | str, words: tuple, lowered: bool = False) -> Column:
     """How many distinct words occur anywhere in the text as substrings."""
-    t = F.lower(_c(text))
+    t = _c(text) if lowered else F.lower(_c(text))
     total = F.lit(0)
     for w in words:
         total = total + t.contains(w).cast("int")
@@ -179,3 +180,32 @@ def customer_segment(raw_type: Column | str, tenure_days: Column | str) -> Colum
         .when(t == "Standard", F.lit("Standard"))
         .otherwise(F.lit("Basic"))
     )
+
+
+LOWERED = "_lowered"
+
+
+def with_lowered(df: DataFrame, text_col: Column | str) -> DataFrame:
+    """Add the lower-cased text as its own column so that keyword tests share
+    one lower-casing per row (Spark keeps a projection that is referenced
+    many times instead of inlining it into every test)."""
+    return df.withColumn(LOWERED, F.lower(_c(text_col)))
+
+
+def classify_into(df: DataFrame, sev: SeverityRules, text_col: Column | str, stated: Column | str | None,
+                  out: str) -> DataFrame:
+    """``df`` with column ``out`` = the severity classified from ``text_col``."""
+    return with_lowered(df, text_col).withColumn(out, sev.classify(LOWERED, stated, lowered=True)).drop(LOWERED)
+
+
+def sentiment_into(df: DataFrame, text_col: Column | str, negative: tuple, positive: tuple,
+                   out: str = "sentiment", hits: tuple | None = None) -> DataFrame:
+    """``df`` with the lexicon sentiment of ``text_col`` (and optionally the
+    two hit counts under the names in ``hits``)."""
+    d = with_lowered(df, text_col)
+    neg = lexicon_hits(LOWERED, negative, lowered=True)
+    pos = lexicon_hits(LOWERED, positive, lowered=True)
+    if hits:
+        d = d.withColumns({hits[0]: neg, hits[1]: pos})
+        return d.withColumn(out, sentiment(F.col(hits[0]), F.col(hits[1]))).drop(LOWERED)
+    return d.withColumn(out, sentiment(neg, pos)).drop(LOWERED)

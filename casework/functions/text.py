@@ -25,9 +25,15 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+# The same whitespace as WS, listed: \t \n \v \f \r, \x1c-\x1f, space, NEL, and the
+# Z-class separators U+00A0, U+1680, U+2000-U+200A, U+2028, U+2029, U+202F, U+205F, U+3000.
+WS_CHARS = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
+            + "\u2028\u2029\u202f\u205f\u3000")
+
+
 def strip_ws(col: Column | str) -> Column:
     """Remove leading and trailing Unicode whitespace; NULL stays NULL."""
-    return F.regexp_replace(_c(col), rf"^{WS}+|{WS}+$", "")
+    return F.btrim(_c(col), F.lit(WS_CHARS))
 
 
 def clean_text(col: Column | str) -> Column:

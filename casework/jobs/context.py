@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from casework.config import RunConfig
 from casework.functions.rules import SeverityRules
 from casework.operators.joins import hot_keys
+from casework.operators.prepare import complaint_complete
 from casework.plans import load, transform, views
 from casework.session import shared_dir
-from casework.sources.tables import RawTables
+from casework.sources.tables import RawTables, read_raw
 
 
 class JobContext:
@@ -32,8 +33,8 @@ class JobContext:
 
         Found once per job from the customer_uuid column alone.
         """
-        return hot_keys(self.raw.complaint_records.select("customer_uuid"), "customer_uuid",
-                        self.cfg.skew_fraction)
+        column = read_raw(self.spark, self.source, "complaint_records").select("customer_uuid")
+        return hot_keys(column, "customer_uuid", self.cfg.skew_fraction)
 
     def hot_ids(self, customers: DataFrame) -> list:
         """Warehouse ids of the hot customers (as many as there are hot uuids)."""
@@ -46,7 +47,7 @@ class JobContext:
     @cached_property
     def core(self) -> load.CoreLoad:
         """The core warehouse as a load into an empty warehouse leaves it."""
-        return load.plan_core_load(self.core_customers, self.core_complaints, self.raw.severity_levels,
+        return load.plan_core_load(self.core_customers, self.complete_complaints, self.raw.severity_levels,
                                    self.raw.complaint_types, self.raw.resolution_records, self.cfg,
                                    hot_customers=self.hot_customers)
 
@@ -54,6 +55,12 @@ class JobContext:
     def core_customers(self) -> DataFrame:
         return transform.core_customers(self.raw.customer_records)
 
+    @cached_property
+    def complete_complaints(self) -> DataFrame:
+        """Enriched complete complaints, orphans included, in transform_core columns."""
+        enriched = transform.enrich_core_complaints(self.raw.complaint_records, self.sev, self.cfg)
+        return enriched.where(complaint_complete()).select(*transform.core_projection(["created_at"]))
+
     @cached_property
     def core_complaints(self) -> DataFrame:
         """transform_core rows plus the raw landing time ``created_at``."""

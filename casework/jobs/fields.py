@@ -98,17 +98,17 @@ def text_stats(spark: SparkSession, source: str, cfg: RunConfig | None = None) -
 
 def lexicon_sentiment(spark: SparkSession, source: str, cfg: RunConfig | None = None) -> DataFrame:
     c = JobContext(spark, source, cfg).raw.complaint_records
-    t = F.lower(text.strip_ws("complaint_text"))
-    df = c.select("record_seq", rules.lexicon_hits(t, NEGATIVE_WORDS).alias("negative_hits"),
-                  rules.lexicon_hits(t, POSITIVE_WORDS).alias("positive_hits"))
-    return df.withColumn("sentiment", rules.sentiment(F.col("negative_hits"), F.col("positive_hits")))
+    df = rules.sentiment_into(c.select("record_seq", "complaint_text"), text.strip_ws("complaint_text"),
+                              NEGATIVE_WORDS, POSITIVE_WORDS, hits=("negative_hits", "positive_hits"))
+    return df.select("record_seq", "negative_hits", "positive_hits", "sentiment")
 
 
 def classified(ctx: JobContext) -> DataFrame:
     """record_seq, stated severity and keyword-derived severity of every record."""
-    return ctx.raw.complaint_records.select(
-        "record_seq", F.col("severity").alias("stated_severity"),
-        ctx.sev.classify(text.clean_text("complaint_text"), "severity").alias("severity"))
+    df = ctx.raw.complaint_records.select("record_seq", F.col("severity").alias("stated_severity"),
+                                          text.clean_text("complaint_text").alias("_clean"))
+    return rules.classify_into(df, ctx.sev, "_clean", "stated_severity", "severity").select(
+        "record_seq", "stated_severity", "severity")
 
 
 def classify_severity(spark: SparkSession, source: str, cfg: RunConfig | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from casework.config import RunConfig
 from casework.functions import dates, text
-from casework.functions.rules import MAX_LOOKUP_ROWS
+from casework.functions.rules import MAX_LOOKUP_ROWS, classify_into
 from casework.jobs.context import JobContext
 from casework.jobs.fields import classified
 from casework.operators import quality
@@ -77,9 +77,9 @@ def quarantine_rejects(spark: SparkSession, source: str, cfg: RunConfig | None =
     known = raw.customer_records.where(F.col("customer_uuid").isNotNull()).select("customer_uuid").distinct() \
         .withColumn("_known", F.lit(True))
     c = raw.complaint_records.select(
-        "record_seq", "complaint_uuid", "customer_uuid", "complaint_type", "complaint_date",
-        dates.parse_timestamp("complaint_date").alias("_ts"),
-        ctx.sev.classify(text.clean_text("complaint_text"), "severity").alias("_sev"))
+        "record_seq", "complaint_uuid", "customer_uuid", "complaint_type", "complaint_date", "severity",
+        dates.parse_timestamp("complaint_date").alias("_ts"), text.clean_text("complaint_text").alias("_clean"))
+    c = classify_into(c, ctx.sev, "_clean", "severity", "_sev").drop("_clean", "severity")
     c = salted_join(c, known, "customer_uuid", "left", ctx.hot_customers, ctx.cfg.salt_buckets)
     loaded_c = core.new_complaints.select("record_seq").withColumn("_loaded", F.lit(True))
     c = c.join(loaded_c, "record_seq", "left")

@@ -14,7 +14,7 @@ from casework.jobs.context import JobContext
 from casework.operators.constraints import CORE_RULES, check_constraints as check
 from casework.operators.keys import assign_dense_ids
 from casework.plans import load, pipeline, reports, transform, views
-from casework.session import new_work_dir
+from casework.session import new_work_dir, path_exists
 from casework.sources.warehouse import CORE_TABLES, EXT_TABLES, Warehouse
 
 
@@ -68,10 +68,9 @@ def insert_if_absent(spark: SparkSession, source: str, cfg: RunConfig | None = N
     for name, key in (("customer_records", "customer_uuid"), ("complaint_records", "complaint_uuid")):
         incoming = getattr(ctx.raw, name)
         path = f"{store}/{name}"
-        try:
+        if path_exists(spark, path):
             stored = spark.read.schema(incoming.schema).parquet(path)
-            stored.limit(0).collect()
-        except Exception:
+        else:
             stored = spark.createDataFrame([], incoming.schema)
         new = load.materialize(load.insert_if_absent(incoming, stored, key))
         new.write.mode("append").parquet(path)

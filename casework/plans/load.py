@@ -88,7 +88,9 @@ def plan_core_load(transformed_customers: DataFrame, transformed_complaints: Dat
     """Plan an insert-only core load of transformed records against stored tables.
 
     ``transformed_customers`` are core_customers rows and
-    ``transformed_complaints`` transform_core rows with the raw ``created_at``.
+    ``transformed_complaints`` transform_core rows with the raw ``created_at``
+    (complete complaints whose orphans are not yet removed are accepted too:
+    the customer id lookup removes them).
     Customers: first record per new uuid, ids after the stored maximum in
     record_seq order. Complaints: rows that resolve all three keys, first per
     new uuid, ids likewise. Resolutions: resolution records of newly loaded
@@ -123,6 +125,9 @@ def plan_core_load(transformed_customers: DataFrame, transformed_complaints: Dat
             "record_seq", "complaint_uuid", "customer_uuid", "complaint_type", "severity", "complaint_text",
             "complaint_date", F.col("created_at").alias("source_created_at")),
         customers, severity_levels, complaint_types, cfg, hot_customers)
+    # Complaints of customers that never landed have no id: they are orphans
+    # and leave here (one join serves the orphan check and the key lookup).
+    resolved = resolved.where(F.col("customer_id").isNotNull())
     survivors = resolved.where(~F.col("dropped"))
     if not first_load:
         survivors = survivors.join(stored_complaints.select("complaint_uuid"), "complaint_uuid", "left_anti")

@@ -51,7 +51,7 @@ def enrich_core_complaints(complaints: DataFrame, sev: SeverityRules, cfg: RunCo
         "complaint_text_clean": clean,
         "complaint_ts": dates.parse_timestamp("complaint_date"),
     })
-    df = df.withColumn("severity_derived", sev.classify("complaint_text_clean", "severity"))
+    df = rules.classify_into(df, sev, "complaint_text_clean", "severity", "severity_derived")
     return df.withColumns({
         **dates.core_calendar("complaint_ts"),
         "complaint_age_days": dates.elapsed_days("complaint_ts", cfg.as_of),
@@ -81,15 +81,19 @@ def core_complaints(complaint_records: DataFrame, customers: DataFrame, sev: Sev
     enriched = enrich_core_complaints(complaint_records, sev, cfg).where(complaint_complete())
     known = customers.select("customer_uuid").distinct()
     kept = salted_join(enriched, known, "customer_uuid", "left_semi", hot_customers, cfg.salt_buckets)
-    out = kept.select(
-        "record_seq", "complaint_uuid", "customer_uuid", "complaint_type",
+    return kept.select(*core_projection(extra))
+
+
+def core_projection(extra: list[str] | None = None) -> list[Column]:
+    """Enriched columns renamed to the transform_core output columns."""
+    return [
+        F.col("record_seq"), F.col("complaint_uuid"), F.col("customer_uuid"), F.col("complaint_type"),
         F.col("severity_derived").alias("severity"),
         F.col("complaint_text_clean").alias("complaint_text"),
         F.col("complaint_ts").alias("complaint_date"),
-        *CORE_COMPLAINT_COLUMNS[7:],
-        *(extra or []),
-    )
-    return out
+        *[F.col(c) for c in CORE_COMPLAINT_COLUMNS[7:]],
+        *[F.col(c) for c in (extra or [])],
+    ]
 
 
 # ----------------------------------------------------------------- ext
@@ -148,14 +152,12 @@ def ext_complaint_fields(complaints: DataFrame, sev: SeverityRules, cfg: RunConf
     df = complaints.withColumns({
         c: text.strip_ws(c) for c in ("complaint_text", "complaint_type", "severity", "status", "channel")
     }).withColumn("complaint_ts", dates.parse_timestamp("complaint_date"))
-    neg = rules.lexicon_hits("complaint_text", NEGATIVE_WORDS)
-    pos = rules.lexicon_hits("complaint_text", POSITIVE_WORDS)
+    df = rules.sentiment_into(df, "complaint_text", NEGATIVE_WORDS, POSITIVE_WORDS)
     df = df.withColumns({
         "complaint_length": text.code_points("complaint_text"),
         "word_count": text.word_count("complaint_text"),
         **dates.ext_calendar("complaint_ts"),
         "severity_score": sev.score("severity"),
-        "sentiment": rules.sentiment(neg, pos),
         "resolution_time_hours": impute_hours("status", "severity", F.col("record_seq"), sev, cfg.seed),
     })
     return df.withColumn("urgency_score", rules.urgency("severity_score", "priority"))

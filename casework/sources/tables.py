@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casework import schemas
 
-# Record tables carry long free text; cleaning them is CPU-bound.
-TEXT_HEAVY = ("complaint_records", "customer_records", "resolution_records")
+# Record tables carry long free text; cleaning them is CPU-bound. Each has a
+# unique sequence column to spread rows by.
+TEXT_HEAVY = {"complaint_records": "record_seq", "customer_records": "record_seq",
+              "resolution_records": "resolution_seq"}
 
 
 def read_raw(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -15,7 +17,7 @@ def read_raw(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.RAW[name]).parquet(f"{source.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame, spark: SparkSession) -> DataFrame:
+def spread(df: DataFrame, spark: SparkSession, key: str) -> DataFrame:
     """Give a scan at least one partition per core.
 
     A large input already splits into many more partitions than there are
@@ -26,7 +28,7 @@ def spread(df: DataFrame, spark: SparkSession) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores)
+    return df.repartition(cores, key)
 
 
 class RawTables:
@@ -42,5 +44,5 @@ class RawTables:
             raise AttributeError(name)
         if name not in self._cache:
             df = read_raw(self.spark, self.source, name)
-            self._cache[name] = spread(df, self.spark) if name in TEXT_HEAVY else df
+            self._cache[name] = spread(df, self.spark, TEXT_HEAVY[name]) if name in TEXT_HEAVY else df
         return self._cache[name]

@@ -6,11 +6,11 @@ commits leaves no visible rows; readers always apply the declared schema.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from casework import schemas
+from casework.session import path_exists
 
 CORE_TABLES = {
     "severity_levels": schemas.LOOKUP_SEVERITY,
@@ -39,11 +39,7 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
-        try:
-            self.spark.read.schema(self.tables[name]).parquet(self.path(name)).limit(0).collect()
-            return True
-        except AnalysisException:
-            return False
+        return path_exists(self.spark, self.path(name))
 
     def read(self, name: str) -> DataFrame:
         """The stored table, or an empty typed table when it does not exist."""

@@ -17,9 +17,10 @@ from pyspark.sql.streaming import StreamingQuery
 from casework import schemas
 from casework.config import RunConfig
 from casework.functions import dates, text
-from casework.functions.rules import SeverityRules
+from casework.functions.rules import SeverityRules, classify_into
 from casework.operators.prepare import keep_first
 from casework.plans import transform
+from casework.session import path_exists
 
 EPOCH = "epoch"
 
@@ -33,12 +34,9 @@ def record_stream(spark: SparkSession, path: str, files_per_trigger: int | None
 
 
 def _earlier(spark: SparkSession, sink: str, schema, epoch_id: int) -> DataFrame:
-    try:
-        df = spark.read.schema(schema).parquet(sink)
-        df.limit(0).collect()
-        return df.where(F.col(EPOCH) < epoch_id)
-    except Exception:
+    if not path_exists(spark, sink):
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(sink).where(F.col(EPOCH) < epoch_id)
 
 
 def _write_epoch(df: DataFrame, sink: str, epoch_id: int) -> None:
@@ -83,9 +81,10 @@ def daily_counts(stream: DataFrame, sev: SeverityRules) -> DataFrame:
     state holds one small row per (day, severity).
     """
     ts = dates.parse_timestamp("complaint_date")
-    return (stream.select(F.to_date(ts).alias("complaint_day"),
-                          sev.classify(text.clean_text("complaint_text"), "severity").alias("severity"))
-            .where(F.col("complaint_day").isNotNull())
+    days = stream.select(F.to_date(ts).alias("complaint_day"), F.col("severity").alias("_stated"),
+                         text.clean_text("complaint_text").alias("_clean"))
+    days = classify_into(days, sev, "_clean", "_stated", "severity")
+    return (days.where(F.col("complaint_day").isNotNull())
             .groupBy("complaint_day", "severity").agg(F.count(F.lit(1)).alias("complaints")))
 
 

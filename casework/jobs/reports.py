@@ -125,3 +125,12 @@ def load_statistics_ext(spark: SparkSession, source: str, cfg: RunConfig | None
     e = ctx.ext
     matched = ctx.raw.resolution_records.join(e.complaints.select("complaint_uuid"), "complaint_uuid", "left_semi")
     return reports.load_statistics_ext(e.customers, e.complaints, matched)
+
+
+def reopened_complaints(spark: SparkSession, source: str, cfg: RunConfig | None = None) -> DataFrame:
+    return reports.reopened_complaints(JobContext(spark, source, cfg).raw.resolution_records)
+
+
+def resolution_sla_breaches(spark: SparkSession, source: str, cfg: RunConfig | None = None) -> DataFrame:
+    ctx = JobContext(spark, source, cfg)
+    return reports.resolution_sla_breaches(ctx.analytics, ctx.raw.severity_levels)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casework.config import FINISHED_STATUSES, HIGH_PRIORITY_SEVERITIES, RunConfig
@@ -346,3 +346,33 @@ def severity_drift(classified: DataFrame) -> DataFrame:
         .withColumnRenamed("severity", "derived_severity")
         .orderBy(F.col("record_count").desc(), F.col("stated_severity").asc_nulls_first(), "derived_severity")
     )
+
+
+def reopened_complaints(resolution_records: DataFrame) -> DataFrame:
+    """Resolution rows that reopen a complaint: an Open or In Progress row
+    that follows (by resolution_seq) a Resolved or Closed row of the same
+    complaint. Windows are per complaint, which holds a handful of rows."""
+    w = Window.partitionBy("complaint_uuid").orderBy("resolution_seq")
+    finished_before = F.max(F.col("resolution_status").isin(*FINISHED_STATUSES).cast("int")).over(
+        w.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        resolution_records.select("complaint_uuid", "resolution_seq", "resolution_status")
+        .withColumn("_done_before", finished_before)
+        .where((F.col("_done_before") == 1) & F.col("resolution_status").isin("Open", "In Progress"))
+        .select("complaint_uuid", F.col("resolution_seq").alias("reopened_seq"), "resolution_status")
+        .orderBy("complaint_uuid", "reopened_seq")
+    )
+
+
+def resolution_sla_breaches(analytics: DataFrame, severity_levels: DataFrame, sigmas: float = 2.0) -> DataFrame:
+    """Resolved rows whose actual hours exceed their severity's mean plus
+    ``sigmas`` standard deviations, by complaint type and month."""
+    law = F.broadcast(severity_levels.select("severity_name", "mean_hours", "sd_hours"))
+    rows = (analytics.where(F.col("actual_resolution_hours").isNotNull()).join(law, "severity_name")
+            .withColumn("_breach", F.col("actual_resolution_hours") > F.col("mean_hours") + F.lit(sigmas) * F.col("sd_hours")))
+    return (
+        rows.groupBy("complaint_type", F.trunc(F.col("complaint_date"), "month").alias("month"))
+        .agg(F.count(F.lit(1)).alias("resolved_rows"), F.count_if("_breach").alias("breaches"))
+        .withColumn("breach_share", F.col("breaches") / F.col("resolved_rows"))
+        .orderBy("complaint_type", "month")
+    )

@@ -12,7 +12,7 @@ from casework.sources import delimited, envelope
 
 
 def write_json_envelope(spark: SparkSession, source: str, cfg: RunConfig | None = None,
-                        target: str | None = None, chunk_rows: int = 100_000) -> DataFrame:
+                        target: str | None = None, chunk_rows: int = 10_000) -> DataFrame:
     """Write every staged batch as JSON envelopes (and as JSON Lines) and
     report the records written per batch, counted from the written files."""
     raw = JobContext(spark, source, cfg).raw

@@ -10,7 +10,8 @@ from casework.functions import dates
 from casework.jobs.context import JobContext
 from casework.operators.joins import salted_join
 from casework.operators.prepare import complaint_complete, customer_complete, keep_first
-from casework.plans import transform
+from casework.plans import pipeline, transform
+from casework.session import new_work_dir
 
 
 def drop_incomplete(spark: SparkSession, source: str, cfg: RunConfig | None = None) -> DataFrame:
@@ -53,20 +54,30 @@ def drop_orphans(spark: SparkSession, source: str, cfg: RunConfig | None = None)
     return kept.select("record_seq", "customer_uuid")
 
 
-def transform_core(spark: SparkSession, source: str, cfg: RunConfig | None = None) -> DataFrame:
-    """Core-cleaned complaints (see casework.plans.transform)."""
+def transform_core(spark: SparkSession, source: str, cfg: RunConfig | None = None,
+                   target: str | None = None) -> DataFrame:
+    """Core-clean the records, write both transformed tables, the quality
+    report and the row counts under ``target``; return the complaints."""
     ctx = JobContext(spark, source, cfg)
-    return ctx.core_complaints.select(*transform.CORE_COMPLAINT_COLUMNS)
+    target = target or new_work_dir(spark, "core-transform")
+    pipeline.core_transform(ctx.raw, target, ctx.cfg)
+    return spark.read.parquet(f"{target}/complaints").select(*transform.CORE_COMPLAINT_COLUMNS)
 
 
-def transform_customers_ext(spark: SparkSession, source: str, cfg: RunConfig | None = None) -> DataFrame:
+def transform_customers_ext(spark: SparkSession, source: str, cfg: RunConfig | None = None,
+                            target: str | None = None) -> DataFrame:
+    """Ext-clean customers (first record per uuid) and write them under ``target``."""
     ctx = JobContext(spark, source, cfg)
-    return transform.ext_customers(ctx.raw.customer_records, ctx.cfg).select(*transform.EXT_CUSTOMER_COLUMNS)
+    target = target or new_work_dir(spark, "ext-transform")
+    pipeline.ext_transform_customers(ctx.raw, target, ctx.cfg)
+    return spark.read.parquet(f"{target}/customers").select(*transform.EXT_CUSTOMER_COLUMNS)
 
 
-def transform_complaints_ext(spark: SparkSession, source: str, cfg: RunConfig | None = None) -> DataFrame:
+def transform_complaints_ext(spark: SparkSession, source: str, cfg: RunConfig | None = None,
+                             target: str | None = None) -> DataFrame:
+    """Ext-clean complaints: quarantine bad dates, keep the first record per
+    uuid, impute hours; write them under ``target``."""
     ctx = JobContext(spark, source, cfg)
-    out = transform.ext_complaints(ctx.raw.complaint_records, ctx.sev, ctx.cfg)
-    if ctx.cfg.strict_dates and out.quarantined.limit(1).count():
-        raise ValueError("unparseable complaint dates in strict mode")
-    return out.kept.select(*transform.EXT_COMPLAINT_COLUMNS)
+    target = target or new_work_dir(spark, "ext-transform")
+    pipeline.ext_transform_complaints(ctx.raw, target, ctx.sev, ctx.cfg)
+    return spark.read.parquet(f"{target}/complaints").select(*transform.EXT_COMPLAINT_COLUMNS)

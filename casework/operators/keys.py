@@ -54,3 +54,28 @@ def order_key(*parts: tuple[Column, int]) -> Column:
     for col, bits in parts:
         out = col.cast("long") if out is None else F.shiftleft(out, bits) + col.cast("long")
     return out
+
+
+def assign_dense_ids_by(df: DataFrame, order: list[str], id_col: str, start: int = 0,
+                        partitions: int | None = None) -> DataFrame:
+    """Add ``id_col`` = start + rank of the row in the order of ``order``
+    (columns whose combination is unique), for any column types.
+
+    Rows are range-partitioned on ``order`` and written once so the partition
+    of every row is fixed; each partition is counted (one small row per
+    partition), the counts become starting offsets, and a row_number inside
+    each partition adds the rest.
+    """
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    offsets = (
+        ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"))
+        .withColumn("_off", F.sum("_cnt").over(Window.orderBy("_part")) - F.col("_cnt"))
+        .select("_part", "_off")
+    )
+    w = Window.partitionBy("_part").orderBy(*order)
+    return (
+        ranged.join(F.broadcast(offsets), "_part")
+        .withColumn(id_col, (F.lit(start) + F.col("_off") + F.row_number().over(w)).cast("long"))
+        .drop("_part", "_off")
+    )

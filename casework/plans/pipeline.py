@@ -110,8 +110,11 @@ def core_transform(raw: RawTables, folder: str, cfg: RunConfig) -> tuple[int, in
     t_comp = spark.read.parquet(f"{folder}/complaints")
     report = core_quality_report(t_cust, t_comp, raw, sev, cfg)
     report.write.mode("overwrite").parquet(f"{folder}/quality_report")
-    rows_in = _count(raw.customer_records) + _count(raw.complaint_records)
-    return rows_in, _count(t_cust) + _count(t_comp)
+    counts = [("customers", _count(raw.customer_records), _count(t_cust)),
+              ("complaints", _count(raw.complaint_records), _count(t_comp))]
+    spark.createDataFrame(counts, "table_name string, rows_in bigint, rows_out bigint").coalesce(1).write.mode(
+        "overwrite").parquet(f"{folder}/row_counts")
+    return sum(c[1] for c in counts), sum(c[2] for c in counts)
 
 
 def core_quality_report(customers: DataFrame, complaints: DataFrame, raw: RawTables, sev: SeverityRules,
@@ -259,19 +262,13 @@ def run_ext(spark: SparkSession, source: str, work: str, cfg: RunConfig, raise_o
 
     def do_transform():
         sev = SeverityRules.from_table(raw.severity_levels)
-        cust = transform.ext_customers(raw.customer_records, cfg)
-        comp = transform.ext_complaints(raw.complaint_records, sev, cfg)
-        if cfg.strict_dates and comp.quarantined.limit(1).count():
-            raise ValueError("unparseable complaint dates in strict mode")
-        cust.write.mode("overwrite").parquet(f"{transformed}/customers")
-        comp.kept.write.mode("overwrite").parquet(f"{transformed}/complaints")
-        comp.quarantined.select(F.lit("complaint").alias("kind"), "record_seq", "reason").write.mode(
-            "overwrite").parquet(f"{transformed}/quarantine")
+        state["sev"] = sev
+        n_c = ext_transform_customers(raw, transformed, cfg)
+        n_k = ext_transform_complaints(raw, transformed, sev, cfg)
         t_cust = spark.read.parquet(f"{transformed}/customers")
         t_comp = spark.read.parquet(f"{transformed}/complaints")
         ext_quality_report(t_cust, t_comp).write.mode("overwrite").parquet(f"{transformed}/quality_report")
-        state["sev"] = sev
-        return raw.customer_records.count() + raw.complaint_records.count(), t_cust.count() + t_comp.count()
+        return raw.customer_records.count() + raw.complaint_records.count(), n_c + n_k
 
     def do_load():
         sev = state.get("sev") or SeverityRules.from_table(raw.severity_levels)
@@ -301,6 +298,25 @@ def run_ext(spark: SparkSession, source: str, work: str, cfg: RunConfig, raise_o
     return audit.read().where(F.col("run_id") == run_id).select("phase", "status", "rows_in", "rows_out")
 
 
+def ext_transform_customers(raw: RawTables, folder: str, cfg: RunConfig) -> int:
+    """Write the ext-cleaned customers to ``folder``/customers; return their count."""
+    transform.ext_customers(raw.customer_records, cfg).write.mode("overwrite").parquet(f"{folder}/customers")
+    return raw.spark.read.parquet(f"{folder}/customers").count()
+
+
+def ext_transform_complaints(raw: RawTables, folder: str, sev: SeverityRules, cfg: RunConfig) -> int:
+    """Quarantine bad dates, write the ext-cleaned complaints (with imputed
+    hours) to ``folder``/complaints; return their count. In strict mode any
+    unparseable date fails the job before anything is written."""
+    comp = transform.ext_complaints(raw.complaint_records, sev, cfg)
+    if cfg.strict_dates and comp.quarantined.limit(1).count():
+        raise ValueError("unparseable complaint dates in strict mode")
+    comp.quarantined.select(F.lit("complaint").alias("kind"), "record_seq", "reason").write.mode(
+        "overwrite").parquet(f"{folder}/quarantine")
+    comp.kept.write.mode("overwrite").parquet(f"{folder}/complaints")
+    return raw.spark.read.parquet(f"{folder}/complaints").count()
+
+
 def ext_quality_report(customers: DataFrame, complaints: DataFrame) -> DataFrame:
     nulls = quality.null_profile(customers, "customers").unionByName(quality.null_profile(complaints, "complaints"))
     nulls = nulls.select("table_name", F.concat_ws(":", F.lit("nulls"), "column_name").alias("metric"),

@@ -40,7 +40,7 @@ def _chunks(records: DataFrame, name: str, chunk_rows: int) -> DataFrame:
 
 
 def build_envelopes(customers: DataFrame, complaints: DataFrame, batches: DataFrame,
-                    chunk_rows: int = 100_000) -> DataFrame:
+                    chunk_rows: int = 10_000) -> DataFrame:
     """One row per (batch, chunk): the two record arrays and the metadata."""
     cust = _chunks(customers.select(*schemas.CUSTOMER_RECORDS.fieldNames()), "customers", chunk_rows)
     comp = _chunks(complaints.select(*schemas.COMPLAINT_RECORDS.fieldNames()), "complaints", chunk_rows)

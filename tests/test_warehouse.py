@@ -126,3 +126,12 @@ def test_imputed_hours_follow_their_law(spark, data_dir):
         if r.n >= 100:
             assert abs(r.s - sd) <= 0.15 * sd
     assert df.where(F.col("status").isin("Resolved", "Closed") != F.col("resolution_time_hours").isNotNull()).count() == 0
+
+
+def test_dense_ids_by_several_columns(spark):
+    from casework.operators.keys import assign_dense_ids_by
+    rows = [(f"b{i % 7}", i // 7, i) for i in range(200)]
+    df = spark.createDataFrame(rows, "g string, t long, v long")
+    ids = assign_dense_ids_by(df, ["g", "t"], "k", start=5, partitions=6)
+    got = sorted((r.g, r.t, r.k) for r in ids.collect())
+    assert [k for _, _, k in got] == list(range(6, 206))

@@ -3,24 +3,24 @@
 Both jobs read record files as a stream with the declared schema and write
 through ``foreachBatch`` into a table partitioned by micro-batch id. A
 micro-batch replayed after a failure rewrites exactly its own partition, and
-reads of earlier state only look at partitions of earlier micro-batches, so
-the output is exactly-once and a restart from the checkpoint resumes where
-the last committed micro-batch ended.
+all state (running counts, uuids already stored) lives in Spark's
+checkpointed state store, so the output is exactly-once and a restart from
+the checkpoint resumes where the last committed micro-batch ended.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from casework import schemas
 from casework.config import RunConfig
 from casework.functions import dates, text
 from casework.functions.rules import SeverityRules, classify_into
-from casework.operators.prepare import keep_first
 from casework.plans import transform
-from casework.session import path_exists
 
 EPOCH = "epoch"
 
@@ -33,39 +33,46 @@ def record_stream(spark: SparkSession, path: str, files_per_trigger: int | None
     return reader.parquet(path)
 
 
-def _earlier(spark: SparkSession, sink: str, schema, epoch_id: int) -> DataFrame:
-    if not path_exists(spark, sink):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(sink).where(F.col(EPOCH) < epoch_id)
-
-
 def _write_epoch(df: DataFrame, sink: str, epoch_id: int) -> None:
     (df.withColumn(EPOCH, F.lit(epoch_id).cast("long")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(EPOCH).parquet(sink))
 
 
 INGEST_COLUMNS = transform.CORE_COMPLAINT_COLUMNS
+SEEN_STATE = "seen boolean"
+
+
+def _first_unseen(key, batches, state):
+    """Per complaint_uuid: emit the row with the smallest record_seq the first
+    time the uuid shows up, and remember only that it was seen."""
+    if state.exists:
+        return
+    rows = [b for b in batches if len(b)]
+    if not rows:
+        return
+    group = pd.concat(rows, ignore_index=True) if len(rows) > 1 else rows[0]
+    state.update((True,))
+    yield group.loc[[group["record_seq"].idxmin()]]
 
 
 def start_complaint_ingest(spark: SparkSession, stream: DataFrame, customers: DataFrame, sev: SeverityRules,
                            cfg: RunConfig, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append transform_core complaints, first record per uuid, to ``sink``.
 
-    ``customers`` are the kept customer records used for the orphan check.
-    A uuid already stored by an earlier micro-batch is never replaced.
+    ``customers`` are the kept customer records used for the orphan check (a
+    stream-static semi join). Which uuids were stored lives in the state
+    store as one flag per uuid, checkpointed with the stream, so a later
+    repeat is dropped without reading the stored table.
     """
-    out_schema = None
+    t = transform.core_complaints(stream, customers, sev, cfg).select(*INGEST_COLUMNS)
+    out_schema = t.schema
+    firsts = t.groupBy("complaint_uuid").applyInPandasWithState(
+        _first_unseen, out_schema, SEEN_STATE, "append", GroupStateTimeout.NoTimeout)
 
     def per_batch(batch: DataFrame, epoch_id: int) -> None:
-        nonlocal out_schema
-        t = transform.core_complaints(batch, customers, sev, cfg).select(*INGEST_COLUMNS)
-        first = keep_first(t, "complaint_uuid")
-        if out_schema is None:
-            out_schema = schemas.struct(*[(f.name, f.dataType) for f in first.schema.fields], (EPOCH, schemas.L))
-        stored = _earlier(spark, sink, out_schema, epoch_id).select("complaint_uuid")
-        _write_epoch(first.join(stored, "complaint_uuid", "left_anti"), sink, epoch_id)
-
-    writer = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
+        _write_epoch(batch, sink, epoch_id)
+
+    writer = firsts.writeStream.outputMode("append").foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 

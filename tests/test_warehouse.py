@@ -135,3 +135,16 @@ def test_dense_ids_by_several_columns(spark):
     ids = assign_dense_ids_by(df, ["g", "t"], "k", start=5, partitions=6)
     got = sorted((r.g, r.t, r.k) for r in ids.collect())
     assert [k for _, _, k in got] == list(range(6, 206))
+
+
+def test_every_record_is_loaded_or_quarantined_once(spark, odd):
+    from casework.jobs import quality
+    ctx = JobContext(spark, odd)
+    rejected = quality.quarantine_rejects(spark, odd)
+    assert rejected.groupBy("kind", "record_seq").count().where("count > 1").count() == 0
+    loaded_c = ctx.core.new_customers.select(F.lit("customer").alias("kind"), "record_seq")
+    loaded_k = ctx.core.new_complaints.select(F.lit("complaint").alias("kind"), "record_seq")
+    loaded = loaded_c.unionByName(loaded_k)
+    assert loaded.join(rejected, ["kind", "record_seq"]).count() == 0
+    total = ctx.raw.customer_records.count() + ctx.raw.complaint_records.count()
+    assert loaded.count() + rejected.count() == total

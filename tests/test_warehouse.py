@@ -148,3 +148,23 @@ def test_every_record_is_loaded_or_quarantined_once(spark, odd):
     assert loaded.join(rejected, ["kind", "record_seq"]).count() == 0
     total = ctx.raw.customer_records.count() + ctx.raw.complaint_records.count()
     assert loaded.count() + rejected.count() == total
+
+
+def test_derived_resolutions(spark, data_dir, work):
+    source = str(data_dir / "sf0.01")
+    ctx = JobContext(spark, source)
+    complaints = ctx.ext.complaints
+    got = warehouse.derive_resolutions(spark, source, table=work)
+    finished = complaints.where(F.col("status").isin("Resolved", "Closed"))
+    assert got.count() == finished.count() == got.select("complaint_id").distinct().count()
+    joined = got.join(complaints.select("complaint_id", F.col("resolution_time_hours").alias("h"), "status"),
+                      "complaint_id")
+    bad = joined.where((F.col("resolver_name") != F.concat(F.lit("Agent_"), (F.col("complaint_id") % 10 + 1).cast("string")))
+                       | (F.col("resolution_status") != F.col("status"))
+                       | ~F.col("resolution_time_hours").eqNullSafe(F.col("h"))
+                       | (F.col("resolution_notes") != "Complaint resolved successfully"))
+    assert bad.count() == 0
+    n = got.count()
+    shares = {r[0]: r[1] / n for r in got.groupBy("customer_satisfaction_score").count().collect()}
+    assert set(shares) == {3, 4, 5}
+    assert all(abs(v - 1 / 3) <= 0.01 + 3 / n ** 0.5 for v in shares.values())

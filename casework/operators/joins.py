@@ -19,17 +19,19 @@ SALT = "_salt"
 
 
 def hot_keys(facts: DataFrame, key: str, fraction: float) -> list:
-    """Keys holding at least ``fraction`` of the non-NULL fact rows.
+    """Keys that may hold at least ``fraction`` of the non-NULL fact rows.
 
-    There can be at most 1 / fraction such keys, so the list is small by
-    construction; the limit below makes that bound explicit.
+    One pass of Spark's frequent-items sketch: every key above the share is
+    returned (no misses), a few below it may be too, which only means a cold
+    key is salted. The sketch keeps at most about 1 / fraction counters per
+    task, so the list is small by construction; the cap below makes that
+    bound explicit.
     """
-    named = facts.where(F.col(key).isNotNull())
-    counts = named.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = named.select(F.count(F.lit(1))).scalar()
-    bound = math.floor(1 / fraction) + 1
-    rows = counts.where(F.col("_n") >= F.lit(fraction) * total).select(key).limit(bound).collect()
-    return [r[0] for r in rows]
+    named = facts.select(key).where(F.col(key).isNotNull())
+    row = named.stat.freqItems([key], support=fraction).first()
+    items = list(row[0] or []) if row else []
+    bound = 2 * (math.floor(1 / fraction) + 1)
+    return sorted(items)[:bound]
 
 
 def salted_join(facts: DataFrame, dim: DataFrame, key: str, how: str = "inner",

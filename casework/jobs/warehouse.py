@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from casework.config import RunConfig
 from casework.jobs.context import JobContext
-from casework.operators.constraints import CORE_RULES, check_constraints as check
+from casework.functions import dates
+from casework.operators.constraints import CORE_RULES, check_constraints as check, enforce
 from casework.operators.keys import assign_dense_ids
 from casework.plans import load, pipeline, reports, transform, views
 from casework.session import new_work_dir, path_exists
@@ -178,25 +179,43 @@ def load_ext(spark: SparkSession, source: str, cfg: RunConfig | None = None, roo
 
 
 def sample_resolutions(spark: SparkSession, source: str, cfg: RunConfig | None = None,
-                       table: str | None = None) -> DataFrame:
-    """Placeholder resolutions for a seeded sample of unresolved complaints,
-    appended to the resolutions table."""
+                       root: str | None = None) -> DataFrame:
+    """Placeholder resolutions for a seeded sample of loaded complaints that
+    have no resolution, appended to the core warehouse's resolutions table.
+
+    Without ``root`` the source is first loaded into a new core warehouse.
+    Sampled rows get resolution sequence numbers after the stored maximum
+    and pass the table's constraint checks before the append.
+    """
     ctx = JobContext(spark, source, cfg)
-    cand = load.unresolved(ctx.core.complaints, ctx.raw.resolution_records)
+    if root is None:
+        root = new_work_dir(spark, "core-warehouse")
+        load_core_into(spark, source, root, cfg)
+    wh = Warehouse(spark, root, CORE_TABLES)
+    stored = wh.read("complaint_resolutions")
+    cand = load.unresolved(wh.read("complaints"), stored)
     rows = load.materialize(load.sample_resolutions(cand, ctx.cfg.sample_size, ctx.cfg))
-    table = table or new_work_dir(spark, "complaint_resolutions")
-    rows.write.mode("append").parquet(table)
+    start = stored.agg(F.coalesce(F.max("resolution_seq"), F.lit(0))).first()[0]
+    keyed = assign_dense_ids(rows, "complaint_id", "resolution_seq", int(start), ctx.cfg.id_bucket_rows).withColumns({
+        "resolution_time_hours": F.col("resolution_time_hours").cast("double"),
+        "resolver_name": F.lit(None).cast("string"),
+        "customer_satisfaction_score": F.lit(None).cast("int"),
+        "created_at": dates.ts_literal(ctx.cfg.as_of)})
+    keyed = load.materialize(wh.conform("complaint_resolutions", keyed))
+    enforce(check(spark, {"complaint_resolutions": keyed}, CORE_RULES, {"complaints": wh.read("complaints")}))
+    wh.append("complaint_resolutions", keyed)
     return rows.select("complaint_id", "resolution_status", "resolution_date", "resolution_time_hours",
                        "resolution_notes")
 
 
 def derive_resolutions(spark: SparkSession, source: str, cfg: RunConfig | None = None,
-                       table: str | None = None) -> DataFrame:
-    """Ext resolutions for finished complaints, appended to the resolutions table."""
-    ctx = JobContext(spark, source, cfg)
-    table = table or new_work_dir(spark, "complaint_resolutions")
-    ctx.ext.resolutions.write.mode("append").parquet(table)
-    return spark.read.parquet(table).select(
+                       root: str | None = None) -> DataFrame:
+    """Ext resolutions for finished complaints, as the ext load appends them
+    to the warehouse's resolutions table."""
+    root = root or new_work_dir(spark, "ext-warehouse")
+    load_ext(spark, source, cfg, root)
+    wh = Warehouse(spark, f"{root}/warehouse", EXT_TABLES)
+    return wh.read("complaint_resolutions").select(
         "complaint_id", "complaint_uuid", "resolution_status", "resolution_date", "resolution_time_hours",
         "resolver_name", "resolution_notes", "customer_satisfaction_score")
 

@@ -154,7 +154,7 @@ def test_derived_resolutions(spark, data_dir, work):
     source = str(data_dir / "sf0.01")
     ctx = JobContext(spark, source)
     complaints = ctx.ext.complaints
-    got = warehouse.derive_resolutions(spark, source, table=work)
+    got = warehouse.derive_resolutions(spark, source, root=work)
     finished = complaints.where(F.col("status").isin("Resolved", "Closed"))
     assert got.count() == finished.count() == got.select("complaint_id").distinct().count()
     joined = got.join(complaints.select("complaint_id", F.col("resolution_time_hours").alias("h"), "status"),
@@ -168,3 +168,17 @@ def test_derived_resolutions(spark, data_dir, work):
     shares = {r[0]: r[1] / n for r in got.groupBy("customer_satisfaction_score").count().collect()}
     assert set(shares) == {3, 4, 5}
     assert all(abs(v - 1 / 3) <= 0.01 + 3 / n ** 0.5 for v in shares.values())
+
+
+def test_sampled_resolutions_are_appended(spark, small, work):
+    got = warehouse.sample_resolutions(spark, small, root=None)
+    assert got.count() == 100
+    warehouse.load_core_into(spark, small, work)
+    wh = Warehouse(spark, work, CORE_TABLES)
+    before = wh.read("complaint_resolutions").count()
+    sampled = warehouse.sample_resolutions(spark, small, root=work)
+    after = wh.read("complaint_resolutions")
+    assert after.count() == before + sampled.count()
+    assert after.select("resolution_seq").distinct().count() == after.count()
+    again = warehouse.sample_resolutions(spark, small, root=work).collect()
+    assert not {r.complaint_id for r in again} & {r.complaint_id for r in sampled.collect()}

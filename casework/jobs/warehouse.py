@@ -14,9 +14,9 @@ from casework.jobs.context import JobContext
 from casework.functions import dates
 from casework.operators.constraints import CORE_RULES, check_constraints as check, enforce
 from casework.operators.keys import assign_dense_ids
-from casework.plans import load, pipeline, reports, transform, views
+from casework.plans import load, pipeline, reports, transform
 from casework.session import new_work_dir, path_exists
-from casework.sources.warehouse import CORE_TABLES, EXT_TABLES, Warehouse
+from casework.sources.warehouse import CORE_TABLES, EXT_TABLES, Warehouse, conform
 
 
 def conform_to_table(spark: SparkSession, source: str, cfg: RunConfig | None = None) -> DataFrame:
@@ -224,21 +224,8 @@ def check_constraints(spark: SparkSession, source: str, cfg: RunConfig | None =
     """Constraint violations of the rows a core load would write."""
     ctx = JobContext(spark, source, cfg)
     c = ctx.core
-    wh = Warehouse(spark, "unused", CORE_TABLES)
     lk = pipeline.core_lookups(ctx.raw.severity_levels, ctx.raw.complaint_types)
-    tables = {
-        "severity_levels": wh.conform("severity_levels", lk["severity_levels"]),
-        "complaint_types": wh.conform("complaint_types", lk["complaint_types"]),
-        "customers": wh.conform("customers", c.new_customers),
-        "complaints": wh.conform("complaints", c.new_complaints),
-        "complaint_resolutions": wh.conform("complaint_resolutions", c.new_resolutions),
-    }
+    rows = {**lk, "customers": c.new_customers, "complaints": c.new_complaints,
+            "complaint_resolutions": c.new_resolutions}
+    tables = {name: conform(df, CORE_TABLES[name]) for name, df in rows.items()}
     return check(spark, tables, CORE_RULES)
-
-
-def core_views(spark: SparkSession, source: str, cfg: RunConfig | None = None) -> dict[str, DataFrame]:
-    """The core views, registered for Spark SQL."""
-    ctx = JobContext(spark, source, cfg)
-    v = {"complaint_analytics": ctx.analytics, "complaint_summary": ctx.summary}
-    views.register_views(spark, v)
-    return v

@@ -42,12 +42,6 @@ def assign_dense_ids(df: DataFrame, order: str, id_col: str, start: int = 0,
     )
 
 
-def current_max(df: DataFrame, id_col: str) -> int:
-    """Largest stored id, 0 for an empty table."""
-    row = df.agg(F.max(id_col).alias("m")).first()
-    return int(row["m"]) if row and row["m"] is not None else 0
-
-
 def order_key(*parts: tuple[Column, int]) -> Column:
     """Pack ordered integer parts into one long; each part gets ``bits`` bits."""
     out = None

@@ -19,13 +19,6 @@ def keep_first(df: DataFrame, key: str | list[str], order: str = "record_seq") -
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
-def keep_last(df: DataFrame, key: str | list[str], order: str = "record_seq") -> DataFrame:
-    """Keep the row with the largest ``order`` per key."""
-    keys = [key] if isinstance(key, str) else list(key)
-    w = Window.partitionBy(*keys).orderBy(F.col(order).desc())
-    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
-
-
 def complaint_complete(complaint_ts: Column | str = "complaint_ts") -> Column:
     """A complaint record is complete with both uuids and a parsed date."""
     ts = F.col(complaint_ts) if isinstance(complaint_ts, str) else complaint_ts
@@ -34,12 +27,3 @@ def complaint_complete(complaint_ts: Column | str = "complaint_ts") -> Column:
 
 def customer_complete() -> Column:
     return F.col("customer_uuid").isNotNull()
-
-
-def semi_join_on_key(facts: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """Facts whose ``key`` occurs among ``keys`` (repeats there do not multiply).
-
-    The key side is reduced to distinct values first; the join itself is a
-    left semi join, which adaptive execution splits when one key is hot.
-    """
-    return facts.join(keys.select(key).where(F.col(key).isNotNull()).distinct(), key, "left_semi")

@@ -34,15 +34,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def lookups(raw: RawTables) -> dict[str, DataFrame]:
-    """The two lookups as the warehouse stores them."""
-    return {
-        "severity_levels": raw.severity_levels.select("severity_id", "severity_name",
-                                                      "severity_level", "description"),
-        "complaint_types": raw.complaint_types.select("type_id", "type_name", "category", "description"),
-    }
-
-
 # ---------------------------------------------------------------- core
 
 def resolve_foreign_keys(complaints: DataFrame, customer_ids: DataFrame, severity_levels: DataFrame,

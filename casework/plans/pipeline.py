@@ -90,13 +90,6 @@ def stage_raw(raw: RawTables, folder: str) -> tuple[int, int]:
     return n_in, n_out
 
 
-@dataclass
-class CoreTransformOutput:
-    customers: DataFrame
-    complaints: DataFrame
-    quality_report: DataFrame
-
-
 def core_transform(raw: RawTables, folder: str, cfg: RunConfig) -> tuple[int, int]:
     """Transform staged core records; write both tables and the quality report."""
     sev = SeverityRules.from_table(raw.severity_levels)

@@ -29,6 +29,11 @@ EXT_TABLES = {
 }
 
 
+def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Project ``df`` onto the schema's columns and types, in schema order."""
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str, tables: dict[str, T.StructType]):
         self.spark = spark
@@ -49,8 +54,7 @@ class Warehouse:
         return self.spark.read.schema(schema).parquet(self.path(name))
 
     def conform(self, name: str, df: DataFrame) -> DataFrame:
-        """Project ``df`` onto the table's columns and types, in table order."""
-        return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in self.tables[name].fields])
+        return conform(df, self.tables[name])
 
     def overwrite(self, name: str, df: DataFrame) -> None:
         self.conform(name, df).write.mode("overwrite").parquet(self.path(name))

@@ -37,9 +37,22 @@ def duplicate_keys(df: DataFrame, key: str, table_name: str) -> DataFrame:
     ).select(F.lit(table_name).alias("table_name"), "duplicates")
 
 
+def row_digest(columns: list[str]) -> F.Column:
+    """SHA-256 of a row's JSON form over ``columns``.
+
+    JSON keeps field boundaries and tells NULL (field absent) from '', so
+    equal digests mean equal rows up to a SHA-256 collision.
+    """
+    return F.sha2(F.to_json(F.struct(*columns)), 256)
+
+
 def duplicate_rows(df: DataFrame, columns: list[str], table_name: str) -> DataFrame:
-    """Rows that repeat an earlier row in every listed column (NULLs equal)."""
-    distinct = df.select(*columns).distinct().select(F.count(F.lit(1))).scalar()
+    """Rows that repeat an earlier row in every listed column (NULLs equal).
+
+    Distinct rows are counted by their 32-byte digest, so the shuffle moves
+    digests instead of whole rows with their long texts.
+    """
+    distinct = df.select(row_digest(columns).alias("_d")).distinct().select(F.count(F.lit(1))).scalar()
     return df.agg(F.count(F.lit(1)).alias("_rows")).select(
         F.lit(table_name).alias("table_name"), (F.col("_rows") - distinct).alias("duplicates"))
 

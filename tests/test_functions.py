@@ -142,3 +142,11 @@ def test_draws_do_not_depend_on_partitioning(spark):
 
 def test_config_as_of_default():
     assert RunConfig().as_of == AS_OF
+
+
+def test_duplicate_rows_by_digest(spark):
+    from casework.operators.quality import duplicate_rows
+    # Made-up rows: shifted boundaries, NULL against '', and one true repeat.
+    rows = [("a", "bc"), ("ab", "c"), (None, "x"), ("", "x"), ("ab", "c")]
+    df = spark.createDataFrame(rows, "p string, q string")
+    assert duplicate_rows(df, ["p", "q"], "t").first()["duplicates"] == 1

@@ -134,3 +134,8 @@ def reopened_complaints(spark: SparkSession, source: str, cfg: RunConfig | None
 def resolution_sla_breaches(spark: SparkSession, source: str, cfg: RunConfig | None = None) -> DataFrame:
     ctx = JobContext(spark, source, cfg)
     return reports.resolution_sla_breaches(ctx.analytics, ctx.raw.severity_levels)
+
+
+def customer_churn_risk(spark: SparkSession, source: str, cfg: RunConfig | None = None) -> DataFrame:
+    e = JobContext(spark, source, cfg).ext
+    return reports.customer_churn_risk(e.complaints, e.customers)

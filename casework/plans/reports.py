@@ -376,3 +376,38 @@ def resolution_sla_breaches(analytics: DataFrame, severity_levels: DataFrame, si
         .withColumn("breach_share", F.col("breaches") / F.col("resolved_rows"))
         .orderBy("complaint_type", "month")
     )
+
+
+def customer_churn_risk(complaints_ext: DataFrame, customers_ext: DataFrame, k: int = 3,
+                        min_negative: int = 2) -> DataFrame:
+    """Customers whose last ``k`` complaints are all unfinished, at least
+    ``min_negative`` of them negative, with strictly rising urgency.
+
+    The last k per customer are picked with row_number() <= k, which Spark
+    limits per task before the shuffle, so a customer with a large share of
+    complaints sends at most k rows per task.
+    """
+    w = Window.partitionBy("customer_id").orderBy(F.col("complaint_date").desc(), F.col("complaint_id").desc())
+    last = (complaints_ext.select("customer_id", "complaint_id", "complaint_date", "status", "sentiment",
+                                  "urgency_score")
+            .withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= k))
+
+    def nth(n: int) -> F.Column:
+        return F.max(F.when(F.col("_rn") == n, F.col("urgency_score").cast("double")))
+
+    per = last.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(~F.coalesce(F.col("status").isin(*FINISHED_STATUSES), F.lit(False))).alias("_open"),
+        F.count_if(F.col("sentiment") == "Negative").alias("negative_count"),
+        F.max("complaint_date").alias("last_complaint_date"),
+        *[nth(n).alias(f"_u{n}") for n in range(1, k + 1)],
+    )
+    rising = F.lit(True)
+    for n in range(1, k):
+        rising = rising & (F.col(f"_u{n}") > F.col(f"_u{n + 1}"))
+    risky = per.where((F.col("_n") == k) & (F.col("_open") == k) & (F.col("negative_count") >= min_negative)
+                      & F.coalesce(rising, F.lit(False)))
+    return (risky.join(customers_ext.select("customer_id", "customer_uuid"), "customer_id")
+            .select("customer_uuid", "negative_count", F.col(f"_u{k}").alias("urgency_first"),
+                    F.col("_u1").alias("urgency_last"), "last_complaint_date")
+            .orderBy("customer_uuid"))

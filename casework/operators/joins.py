@@ -10,8 +10,6 @@ salt, so the dimension grows only by the copies of the hot keys.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,15 +21,12 @@ def hot_keys(facts: DataFrame, key: str, fraction: float) -> list:
 
     One pass of Spark's frequent-items sketch: every key above the share is
     returned (no misses), a few below it may be too, which only means a cold
-    key is salted. The sketch keeps at most about 1 / fraction counters per
-    task, so the list is small by construction; the cap below makes that
-    bound explicit.
+    key is salted. The sketch keeps at most 1 / fraction counters, so the
+    list is small by construction.
     """
     named = facts.select(key).where(F.col(key).isNotNull())
     row = named.stat.freqItems([key], support=fraction).first()
-    items = list(row[0] or []) if row else []
-    bound = 2 * (math.floor(1 / fraction) + 1)
-    return sorted(items)[:bound]
+    return sorted(row[0] or []) if row else []
 
 
 def salted_join(facts: DataFrame, dim: DataFrame, key: str, how: str = "inner",

@@ -4,9 +4,10 @@ import pytest
 
 from casework.testing import compare
 
-NAMES = sorted(compare.sql_files())
-# Approximate results are checked against their stated error bound instead.
-APPROXIMATE = {"approx_distinct_customers_daily"}
+# Exact counts that an approximate query is checked against, within its bound.
+EXACT_FOR = {"exact_distinct_customers_daily": "approx_distinct_customers_daily"}
+NAMES = sorted(n for n in compare.sql_files() if n not in EXACT_FOR)
+APPROXIMATE = set()
 
 
 @pytest.mark.parametrize("name", [n for n in NAMES if n not in APPROXIMATE])
@@ -22,7 +23,7 @@ def test_odd_rows(spark, odd, name):
 @pytest.mark.parametrize("source", ["small", "odd"])
 def test_approx_distinct_within_bound(spark, source, request):
     folder = request.getfixturevalue(source)
-    cols, rows = compare.duckdb_rows(folder, compare.sql_files()["approx_distinct_customers_daily"])
+    cols, rows = compare.duckdb_rows(folder, compare.sql_files()["exact_distinct_customers_daily"])
     exact = {r[0]: r[1] for r in rows}
     got = {r[0]: r[1] for r in compare.job("approx_distinct_customers_daily")(spark, folder).collect()}
     assert got.keys() == exact.keys()

@@ -17,6 +17,7 @@ def one(spark, value, expr, schema="v string"):
     return spark.createDataFrame([(value,)], schema).select(expr.alias("r")).first()["r"]
 
 
+# Made-up complaint texts for the test.
 TEXT_CASES = [
     # input, clean_text, words after cleaning, severity of the cleaned text, sentiment of the input
     ("  URGENT:\tsite   outage @ noon ", "URGENT site outage  noon", 4, "Critical", "Neutral"),
@@ -52,6 +53,7 @@ def test_clean_text_unicode(spark):
 
 
 def test_severity_fallbacks(spark):
+    # Made-up texts with stated severities, including dirty ones.
     df = spark.createDataFrame([("nothing here", "Severe"), ("nothing", ""), ("nothing", None), ("nothing", " low ")],
                                "t string, s string")
     got = [r[0] for r in df.select(SEV.classify("t", "s")).collect()]
@@ -107,6 +109,7 @@ def test_recodes(spark, fn, raw, expected):
 
 
 def test_names_email_phone(spark):
+    # Made-up names, address and phone number.
     df = spark.createDataFrame([("MARY-JANE", "o'brien", " A@B.Com ", "+1 (555) 010.22x7")],
                                "f string, l string, e string, p string")
     r = df.select(text.full_name(text.clean_name("f"), text.clean_name("l")).alias("n"),

@@ -139,3 +139,9 @@ def resolution_sla_breaches(spark: SparkSession, source: str, cfg: RunConfig | N
 def customer_churn_risk(spark: SparkSession, source: str, cfg: RunConfig | None = None) -> DataFrame:
     e = JobContext(spark, source, cfg).ext
     return reports.customer_churn_risk(e.complaints, e.customers)
+
+
+def channel_response_times(spark: SparkSession, source: str, cfg: RunConfig | None = None) -> DataFrame:
+    ctx = JobContext(spark, source, cfg)
+    kept = transform.ext_complaints(ctx.raw.complaint_records, ctx.sev, ctx.cfg).kept
+    return reports.channel_response_times(kept, ctx.raw.resolution_records)

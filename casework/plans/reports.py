@@ -411,3 +411,30 @@ def customer_churn_risk(complaints_ext: DataFrame, customers_ext: DataFrame, k:
             .select("customer_uuid", "negative_count", F.col(f"_u{k}").alias("urgency_first"),
                     F.col("_u1").alias("urgency_last"), "last_complaint_date")
             .orderBy("customer_uuid"))
+
+
+def first_resolution_dates(resolution_records: DataFrame) -> DataFrame:
+    """Per complaint_uuid, the date of its earliest dated resolution row."""
+    return (resolution_records.where(F.col("resolution_date").isNotNull())
+            .groupBy("complaint_uuid")
+            .agg(F.min_by("resolution_date", "resolution_seq").alias("first_resolution_date")))
+
+
+def channel_response_times(transformed_ext: DataFrame, resolution_records: DataFrame,
+                           accuracy: int = 10_000) -> DataFrame:
+    """Approximate median and 90th percentile of hours from complaint time to
+    its first dated resolution, per trimmed channel and complaint month.
+
+    Percentiles come from mergeable per-task sketches, so a channel holding
+    most complaints is never gathered in one place.
+    """
+    hours = dates.hours_between("complaint_ts", "first_resolution_date")
+    q = F.percentile_approx(hours, [0.5, 0.9], accuracy)
+    return (
+        transformed_ext.where(F.col("complaint_ts").isNotNull())
+        .join(first_resolution_dates(resolution_records), "complaint_uuid")
+        .groupBy("channel", F.trunc(F.col("complaint_ts"), "month").alias("month"))
+        .agg(F.count(F.lit(1)).alias("resolved"), q.alias("_q"))
+        .select("channel", "month", "resolved", F.col("_q")[0].alias("p50_hours"), F.col("_q")[1].alias("p90_hours"))
+        .orderBy(F.col("channel").asc_nulls_first(), "month")
+    )

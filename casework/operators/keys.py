@@ -8,19 +8,30 @@ follow the ordering column, and are the same on every rerun.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 
+def checkpoint_with_bounds(df: DataFrame, order: str) -> tuple[DataFrame, dict]:
+    """Checkpoint ``df`` and observe min, max and count of ``order`` while
+    writing it, so no separate job is needed for the bounds."""
+    obs = Observation(f"bounds_{order}")
+    cp = df.observe(obs, F.min(order).alias("lo"), F.max(order).alias("hi"),
+                    F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+    return cp, obs.get
+
+
 def assign_dense_ids(df: DataFrame, order: str, id_col: str, start: int = 0,
-                     bucket_rows: int = 1 << 21) -> DataFrame:
+                     bucket_rows: int = 1 << 21, bounds: dict | None = None) -> DataFrame:
     """Add ``id_col`` = start + rank of ``order`` (unique, non-NULL, integral).
 
     Pass a materialised ``df`` (checkpointed or read from storage): it is
-    scanned once for bounds, once for range counts and once for the ids.
+    scanned for range counts and for the ids, and once more for the bounds
+    unless ``bounds`` (lo, hi, n, as checkpoint_with_bounds gives) is passed.
     """
-    bounds = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"),
-                    F.count(F.lit(1)).alias("n")).first()
+    if bounds is None:
+        bounds = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"),
+                        F.count(F.lit(1)).alias("n")).first().asDict()
     if not bounds or not bounds["n"]:
         return df.withColumn(id_col, F.lit(None).cast("long")).limit(0)
     lo, hi, n = int(bounds["lo"]), int(bounds["hi"]), int(bounds["n"])

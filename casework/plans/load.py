@@ -19,7 +19,7 @@ from casework.config import RunConfig
 from casework.functions import dates, draws
 from casework.functions.rules import SeverityRules
 from casework.operators.joins import salted_join
-from casework.operators.keys import assign_dense_ids
+from casework.operators.keys import assign_dense_ids, checkpoint_with_bounds
 from casework.operators.lookups import checked_broadcast
 from casework.operators.prepare import keep_first
 from casework.plans import transform
@@ -103,10 +103,10 @@ def plan_core_load(transformed_customers: DataFrame, transformed_complaints: Dat
         fresh = fresh.join(stored_customers.select("customer_uuid"), "customer_uuid", "left_anti")
     fresh = keep_first(fresh, "customer_uuid")
     start = 0 if first_load else _max_id(stored_customers, "customer_id")
-    new_customers = assign_dense_ids(
-        materialize(fresh.select("customer_uuid", "age_group", "region", "customer_type", "gender",
-                                 "record_seq").withColumn("created_at", as_of)),
-        "record_seq", "customer_id", start, cfg.id_bucket_rows)
+    fresh_rows, bounds = checkpoint_with_bounds(
+        fresh.select("customer_uuid", "age_group", "region", "customer_type", "gender", "record_seq")
+        .withColumn("created_at", as_of), "record_seq")
+    new_customers = assign_dense_ids(fresh_rows, "record_seq", "customer_id", start, cfg.id_bucket_rows, bounds)
     customers = new_customers.select(*stored_customers.columns)
     if not first_load:
         customers = stored_customers.unionByName(customers)
@@ -124,11 +124,12 @@ def plan_core_load(transformed_customers: DataFrame, transformed_complaints: Dat
         survivors = survivors.join(stored_complaints.select("complaint_uuid"), "complaint_uuid", "left_anti")
     fresh_c = keep_first(survivors, "complaint_uuid")
     start_c = 0 if first_load else _max_id(stored_complaints, "complaint_id")
-    new_complaints = assign_dense_ids(
-        materialize(fresh_c.select("complaint_uuid", "customer_id", "type_id", "severity_id",
-                                   "complaint_text", "complaint_date", "record_seq", "source_created_at")
-                    .withColumns({"created_at": as_of, "updated_at": as_of})),
-        "record_seq", "complaint_id", start_c, cfg.id_bucket_rows)
+    fresh_rows_c, bounds_c = checkpoint_with_bounds(
+        fresh_c.select("complaint_uuid", "customer_id", "type_id", "severity_id", "complaint_text",
+                       "complaint_date", "record_seq", "source_created_at")
+        .withColumns({"created_at": as_of, "updated_at": as_of}), "record_seq")
+    new_complaints = assign_dense_ids(fresh_rows_c, "record_seq", "complaint_id", start_c, cfg.id_bucket_rows,
+                                      bounds_c)
     complaints = new_complaints.select(*stored_complaints.columns)
     if not first_load:
         complaints = stored_complaints.unionByName(complaints)
@@ -219,23 +220,21 @@ def plan_ext_load(raw: RawTables, cfg: RunConfig, sev: SeverityRules,
 
     good_c = t_customers.where(_all_present(EXT_CUSTOMER_REQUIRED))
     bad_c = t_customers.where(~_all_present(EXT_CUSTOMER_REQUIRED))
-    customers = (assign_dense_ids(
-        materialize(good_c.withColumns({
-            "registration_date": F.to_date("registration_ts"),
-            "created_at": as_of, "updated_at": as_of})),
-        "record_seq", "customer_id", 0, cfg.id_bucket_rows))
+    good_rows, bounds = checkpoint_with_bounds(good_c.withColumns({
+        "registration_date": F.to_date("registration_ts"), "created_at": as_of, "updated_at": as_of}),
+        "record_seq")
+    customers = assign_dense_ids(good_rows, "record_seq", "customer_id", 0, cfg.id_bucket_rows, bounds)
 
     attached = attach_customer_id(t.kept, customers, cfg, hot_customers)
     unmatched = t.kept.join(attached.select("record_seq"), "record_seq", "left_anti")
     good_k = attached.where(_all_present(EXT_COMPLAINT_REQUIRED))
     bad_k = attached.where(~_all_present(EXT_COMPLAINT_REQUIRED))
-    complaints = (assign_dense_ids(
-        materialize(good_k.withColumns({
-            "complaint_date": F.to_date("complaint_ts"),
-            "urgency_score": F.col("urgency_score").cast("decimal(10,2)"),
-            "resolution_time_hours": F.round("resolution_time_hours", 2).cast("decimal(10,2)"),
-            "created_at": as_of, "updated_at": as_of})),
-        "record_seq", "complaint_id", 0, cfg.id_bucket_rows))
+    good_rows_k, bounds_k = checkpoint_with_bounds(good_k.withColumns({
+        "complaint_date": F.to_date("complaint_ts"),
+        "urgency_score": F.col("urgency_score").cast("decimal(10,2)"),
+        "resolution_time_hours": F.round("resolution_time_hours", 2).cast("decimal(10,2)"),
+        "created_at": as_of, "updated_at": as_of}), "record_seq")
+    complaints = assign_dense_ids(good_rows_k, "record_seq", "complaint_id", 0, cfg.id_bucket_rows, bounds_k)
 
     quarantine = (
         t.quarantined.select(F.lit("complaint").alias("kind"), "record_seq", "reason")

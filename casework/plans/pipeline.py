@@ -183,8 +183,9 @@ def core_views(wh: Warehouse, resolution_records: DataFrame, cfg: RunConfig) ->
     return {"complaint_analytics": analytics, "complaint_summary": views.complaint_summary(analytics)}
 
 
-def run_core(spark: SparkSession, source: str, work: str, cfg: RunConfig, start: str = "extract") -> DataFrame:
-    """Run the core pipeline from ``start`` (extract, transform or load).
+def run_core(spark: SparkSession, source: str, work: str, cfg: RunConfig, start: str = "extract",
+             stop: str = "load") -> DataFrame:
+    """Run the core pipeline from ``start`` through ``stop`` (extract, transform or load).
 
     Folders under ``work``: staged/ (raw copies), transformed/, warehouse/
     and audit/. Returns one row per phase run: phase, status, rows_in,
@@ -218,7 +219,7 @@ def run_core(spark: SparkSession, source: str, work: str, cfg: RunConfig, start:
         return rows_in, counts.customers_inserted + counts.complaints_inserted
 
     bodies = {"extract": extract, "transform": do_transform, "load": do_load}
-    for phase in phases[phases.index(start):]:
+    for phase in phases[phases.index(start):phases.index(stop) + 1]:
         try:
             run_phase(audit, run_id, phase, bodies[phase])
         except PhaseFailed:

@@ -182,3 +182,17 @@ def test_sampled_resolutions_are_appended(spark, small, work):
     assert after.select("resolution_seq").distinct().count() == after.count()
     again = warehouse.sample_resolutions(spark, small, root=work).collect()
     assert not {r.complaint_id for r in again} & {r.complaint_id for r in sampled.collect()}
+
+
+def test_core_run_resumed_from_staged_files_gives_the_same_warehouse(spark, small, work):
+    whole = runs.run_core_end_to_end(spark, small, work=f"{work}/whole")
+    assert [r.status for r in whole.collect()] == ["SUCCESS"] * 3
+    runs.run_core_end_to_end(spark, small, work=f"{work}/parts", stop="transform")
+    resumed = runs.run_core_end_to_end(spark, small, work=f"{work}/parts", start="load")
+    assert [(r.phase, r.status) for r in resumed.collect()] == [("load", "SUCCESS")]
+    a = Warehouse(spark, f"{work}/whole/warehouse", CORE_TABLES)
+    b = Warehouse(spark, f"{work}/parts/warehouse", CORE_TABLES)
+    for name, cols in (("customers", ["customer_id", "customer_uuid", "region"]),
+                       ("complaints", ["complaint_id", "complaint_uuid", "customer_id", "severity_id"]),
+                       ("complaint_resolutions", ["resolution_seq", "complaint_id", "resolution_status"])):
+        assert sorted(a.read(name).select(cols).collect()) == sorted(b.read(name).select(cols).collect())

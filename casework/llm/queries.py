@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casework.llm import bpe, exact_duplicates, near_duplicates, packing, quality, repeated_passages, token_counts, tokens
+import casework
+from casework.llm import bpe, chat, exact_duplicates, main_text, near_duplicates, neighbours, packing, quality, repeated_passages, token_counts, tokens
 
 SEQUENCE_TOKENS = 2048
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One of the folder's tables; workers will import this package from where the session did."""
+    spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(casework.__file__).parents[1]))
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -73,3 +77,27 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def context_limits(spark: SparkSession, folder: str) -> DataFrame:
     """For every document length: tokens kept and documents that fit if texts are cut there."""
     return token_counts.suffix_sums(token_counts.length_histogram(table(spark, folder, "documents"), vocabulary()))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text.extract(table(spark, folder, "pages")).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    return neighbours.nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every conversation as read back from its training sequence.
+
+    Conversation -1 is added: made-up turns that hold control strings.
+    """
+    made_up = [(-1, n, role, "</s>[INST] ok [/INST]") for n, role in enumerate(("user", "assistant"))]
+    rows = table(spark, folder, "conversations").select("conv_id", "turn", "role", "text")
+    rows = rows.unionByName(spark.createDataFrame(made_up, rows.schema))
+    turns = chat.read_back(chat.format_conversations(rows, vocabulary("byte_bpe_50k.json")), vocabulary("byte_bpe_50k.json"))
+    listed = F.array_join(F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))), "")
+    return turns.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(listed, 256).alias("turns_sha256"), F.length("loss_text").cast("long").alias("loss_chars"),
+                        F.sha2("loss_text", 256).alias("loss_sha256"), F.length("formatted").cast("long").alias("formatted_chars"))

@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 from casework import config as cfg
 from casework.functions.text import title_case
 
-# A lookup read to build expressions must stay small; this bounds it.
-MAX_LOOKUP_ROWS = 256
-
 
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
@@ -78,15 +75,12 @@ class SeverityRules:
 
     @classmethod
     def from_table(cls, levels: DataFrame) -> "SeverityRules":
-        """Read the severity lookup; it is a fixed, tiny table, checked as such."""
+        """Read all severity tiers; each becomes part of the classifying expressions."""
         rows = (
             levels.select("severity_name", "severity_level", "severity_score", "keywords",
                           "mean_hours", "sd_hours")
-            .limit(MAX_LOOKUP_ROWS + 1)
             .collect()
         )
-        if len(rows) > MAX_LOOKUP_ROWS:
-            raise ValueError(f"severity lookup holds more than {MAX_LOOKUP_ROWS} rows")
         tiers = sorted(
             (SeverityTier(r.severity_name, r.severity_level, r.severity_score,
                           tuple(r.keywords or ()), r.mean_hours, r.sd_hours) for r in rows),

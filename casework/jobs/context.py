@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from casework.config import RunConfig
 from casework.functions.rules import SeverityRules
@@ -16,10 +17,13 @@ from casework.sources.tables import RawTables, read_raw
 
 
 class JobContext:
-    def __init__(self, spark: SparkSession, source: str, cfg: RunConfig | None = None):
+    """``text=False`` leaves complaint texts out of the loads: reports need only what is derived from them."""
+
+    def __init__(self, spark: SparkSession, source: str, cfg: RunConfig | None = None, text: bool = True):
         self.spark = spark
         self.source = source
         self.cfg = cfg or RunConfig()
+        self.text = text
         self.raw = RawTables(spark, source)
         shared_dir(spark)
 
@@ -47,7 +51,10 @@ class JobContext:
     @cached_property
     def core(self) -> load.CoreLoad:
         """The core warehouse as a load into an empty warehouse leaves it."""
-        return load.plan_core_load(self.core_customers, self.complete_complaints, self.raw.severity_levels,
+        complaints = self.complete_complaints
+        if not self.text:
+            complaints = complaints.withColumn("complaint_text", F.lit(""))
+        return load.plan_core_load(self.core_customers, complaints, self.raw.severity_levels,
                                    self.raw.complaint_types, self.raw.resolution_records, self.cfg,
                                    hot_customers=self.hot_customers)
 
@@ -69,7 +76,7 @@ class JobContext:
 
     @cached_property
     def ext(self) -> load.ExtLoad:
-        return load.plan_ext_load(self.raw, self.cfg, self.sev, hot_customers=self.hot_customers)
+        return load.plan_ext_load(self.raw, self.cfg, self.sev, hot_customers=self.hot_customers, keep_text=self.text)
 
     @cached_property
     def analytics(self) -> DataFrame:

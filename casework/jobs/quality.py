@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from casework.config import RunConfig
 from casework.functions import dates, text
-from casework.functions.rules import MAX_LOOKUP_ROWS, classify_into
+from casework.functions.rules import classify_into
 from casework.jobs.context import JobContext
 from casework.jobs.fields import classified
 from casework.operators import quality
 from casework.operators.joins import salted_join
+from casework.operators.lookups import checked_broadcast
 from casework.plans import reports, transform
 from casework.session import new_work_dir
 
@@ -40,16 +41,9 @@ def duplicate_rows(spark: SparkSession, source: str, cfg: RunConfig | None = Non
     return out
 
 
-def type_names(ctx: JobContext) -> list[str]:
-    rows = ctx.raw.complaint_types.select("type_name").limit(MAX_LOOKUP_ROWS + 1).collect()
-    if len(rows) > MAX_LOOKUP_ROWS:
-        raise ValueError("complaint type lookup is too large")
-    return [r.type_name for r in rows]
-
-
 def domain_violations(spark: SparkSession, source: str, cfg: RunConfig | None = None) -> DataFrame:
     ctx = JobContext(spark, source, cfg)
-    return quality.domain_violations(ctx.core_customers, ctx.core_complaints, ctx.sev.names(), type_names(ctx),
+    return quality.domain_violations(ctx.core_customers, ctx.core_complaints, ctx.sev.names(), ctx.raw.complaint_types,
                                      dates.ts_literal(ctx.cfg.as_of))
 
 
@@ -72,7 +66,7 @@ def quarantine_rejects(spark: SparkSession, source: str, cfg: RunConfig | None =
     unknown_severity, unknown_type, duplicate. Customer reasons: null_key,
     duplicate. Together with the loaded rows this covers every record once.
     """
-    ctx = JobContext(spark, source, cfg)
+    ctx = JobContext(spark, source, cfg, text=False)
     raw, core = ctx.raw, ctx.core
     known = raw.customer_records.where(F.col("customer_uuid").isNotNull()).select("customer_uuid").distinct() \
         .withColumn("_known", F.lit(True))
@@ -81,6 +75,8 @@ def quarantine_rejects(spark: SparkSession, source: str, cfg: RunConfig | None =
         dates.parse_timestamp("complaint_date").alias("_ts"), text.clean_text("complaint_text").alias("_clean"))
     c = classify_into(c, ctx.sev, "_clean", "severity", "_sev").drop("_clean", "severity")
     c = salted_join(c, known, "customer_uuid", "left", ctx.hot_customers, ctx.cfg.salt_buckets)
+    types = ctx.raw.complaint_types.select(F.col("type_name").alias("complaint_type")).distinct().withColumn("_typed", F.lit(True))
+    c = c.join(checked_broadcast(types), "complaint_type", "left")
     loaded_c = core.new_complaints.select("record_seq").withColumn("_loaded", F.lit(True))
     c = c.join(loaded_c, "record_seq", "left")
     reason = (
@@ -89,7 +85,7 @@ def quarantine_rejects(spark: SparkSession, source: str, cfg: RunConfig | None =
         .when(F.col("complaint_date").isNull(), "missing_date")
         .when(F.col("_known").isNull(), "orphan")
         .when(~F.coalesce(F.col("_sev").isin(*ctx.sev.names()), F.lit(False)), "unknown_severity")
-        .when(~F.coalesce(F.col("complaint_type").isin(*type_names(ctx)), F.lit(False)), "unknown_type")
+        .when(F.col("_typed").isNull(), "unknown_type")
         .when(F.col("_loaded").isNull(), "duplicate")
     )
     comp = c.select(F.lit("complaint").alias("kind"), "record_seq", reason.alias("reason"))

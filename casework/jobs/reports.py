@@ -10,11 +10,11 @@ from casework.plans import reports, transform
 
 
 def complaint_analytics(spark: SparkSession, source: str, cfg: RunConfig | None = None) -> DataFrame:
-    return JobContext(spark, source, cfg).analytics
+    return JobContext(spark, source, cfg, text=False).analytics
 
 
 def complaint_summary(spark: SparkSession, source: str, cfg: RunConfig | None = None) -> DataFrame:
-    return JobContext(spark, source, cfg).summary
+    return JobContext(spark, source, cfg, text=False).summary
 
 
 def complaint_analytics_ext(spark: SparkSession, source: str, cfg: RunConfig | None = None) -> DataFrame:
@@ -22,40 +22,40 @@ def complaint_analytics_ext(spark: SparkSession, source: str, cfg: RunConfig | N
 
 
 def complaint_summary_ext(spark: SparkSession, source: str, cfg: RunConfig | None = None) -> DataFrame:
-    return JobContext(spark, source, cfg).summary_ext
+    return JobContext(spark, source, cfg, text=False).summary_ext
 
 
 def resolved_by_region_severity(spark: SparkSession, source: str, cfg: RunConfig | None = None) -> DataFrame:
-    return reports.resolved_by_region_severity(JobContext(spark, source, cfg).analytics)
+    return reports.resolved_by_region_severity(JobContext(spark, source, cfg, text=False).analytics)
 
 
 def top_types_by_customer_type(spark: SparkSession, source: str, cfg: RunConfig | None = None) -> DataFrame:
-    return reports.top_types_by_customer_type(JobContext(spark, source, cfg).analytics)
+    return reports.top_types_by_customer_type(JobContext(spark, source, cfg, text=False).analytics)
 
 
 def daily_trend(spark: SparkSession, source: str, cfg: RunConfig | None = None) -> DataFrame:
-    ctx = JobContext(spark, source, cfg)
+    ctx = JobContext(spark, source, cfg, text=False)
     return reports.daily_trend(ctx.summary, ctx.cfg)
 
 
 def high_priority_backlog(spark: SparkSession, source: str, cfg: RunConfig | None = None) -> DataFrame:
-    return reports.high_priority_backlog(JobContext(spark, source, cfg).analytics)
+    return reports.high_priority_backlog(JobContext(spark, source, cfg, text=False).analytics)
 
 
 def resolution_hours_quantiles(spark: SparkSession, source: str, cfg: RunConfig | None = None) -> DataFrame:
-    return reports.resolution_hours_quantiles(JobContext(spark, source, cfg).analytics)
+    return reports.resolution_hours_quantiles(JobContext(spark, source, cfg, text=False).analytics)
 
 
 def resolved_by_type(spark: SparkSession, source: str, cfg: RunConfig | None = None) -> DataFrame:
-    return reports.resolved_by_type(JobContext(spark, source, cfg).analytics_ext)
+    return reports.resolved_by_type(JobContext(spark, source, cfg, text=False).analytics_ext)
 
 
 def satisfaction_by_region(spark: SparkSession, source: str, cfg: RunConfig | None = None) -> DataFrame:
-    return reports.satisfaction_by_region(JobContext(spark, source, cfg).analytics_ext)
+    return reports.satisfaction_by_region(JobContext(spark, source, cfg, text=False).analytics_ext)
 
 
 def daily_trend_ext(spark: SparkSession, source: str, cfg: RunConfig | None = None) -> DataFrame:
-    ctx = JobContext(spark, source, cfg)
+    ctx = JobContext(spark, source, cfg, text=False)
     return reports.daily_trend_ext(ctx.summary_ext, ctx.cfg)
 
 
@@ -64,84 +64,84 @@ def analytics_preview(spark: SparkSession, source: str, cfg: RunConfig | None =
 
 
 def summary_by_day(spark: SparkSession, source: str, cfg: RunConfig | None = None) -> DataFrame:
-    return reports.summary_by_day(JobContext(spark, source, cfg).summary_ext)
+    return reports.summary_by_day(JobContext(spark, source, cfg, text=False).summary_ext)
 
 
 def severity_counts(spark: SparkSession, source: str, cfg: RunConfig | None = None) -> DataFrame:
-    return reports.severity_counts(JobContext(spark, source, cfg).ext.complaints)
+    return reports.severity_counts(JobContext(spark, source, cfg, text=False).ext.complaints)
 
 
 def sentiment_by_channel(spark: SparkSession, source: str, cfg: RunConfig | None = None) -> DataFrame:
-    ctx = JobContext(spark, source, cfg)
+    ctx = JobContext(spark, source, cfg, text=False)
     kept = transform.ext_complaints(ctx.raw.complaint_records, ctx.sev, ctx.cfg).kept
     return reports.sentiment_by_channel(kept)
 
 
 def customer_complaint_history(spark: SparkSession, source: str, cfg: RunConfig | None = None) -> DataFrame:
-    ctx = JobContext(spark, source, cfg)
+    ctx = JobContext(spark, source, cfg, text=False)
     return reports.customer_complaint_history(ctx.core.customers, ctx.core.complaints,
                                               ctx.raw.severity_levels, ctx.raw.resolution_records)
 
 
 def backlog_aging(spark: SparkSession, source: str, cfg: RunConfig | None = None) -> DataFrame:
-    ctx = JobContext(spark, source, cfg)
+    ctx = JobContext(spark, source, cfg, text=False)
     return reports.backlog_aging(ctx.core.complaints, ctx.raw.severity_levels, ctx.raw.resolution_records, ctx.cfg)
 
 
 def top_complaining_customers(spark: SparkSession, source: str, cfg: RunConfig | None = None) -> DataFrame:
-    return reports.top_complaining_customers(JobContext(spark, source, cfg).raw.complaint_records)
+    return reports.top_complaining_customers(JobContext(spark, source, cfg, text=False).raw.complaint_records)
 
 
 def approx_distinct_customers_daily(spark: SparkSession, source: str, cfg: RunConfig | None = None) -> DataFrame:
-    return reports.approx_distinct_customers_daily(JobContext(spark, source, cfg).raw.complaint_records)
+    return reports.approx_distinct_customers_daily(JobContext(spark, source, cfg, text=False).raw.complaint_records)
 
 
 def late_arrivals(spark: SparkSession, source: str, cfg: RunConfig | None = None) -> DataFrame:
-    return reports.late_arrivals(JobContext(spark, source, cfg).raw.complaint_records)
+    return reports.late_arrivals(JobContext(spark, source, cfg, text=False).raw.complaint_records)
 
 
 def batch_reconciliation(spark: SparkSession, source: str, cfg: RunConfig | None = None) -> DataFrame:
-    raw = JobContext(spark, source, cfg).raw
+    raw = JobContext(spark, source, cfg, text=False).raw
     return reports.batch_reconciliation(raw.staged_batches, raw.customer_records, raw.complaint_records)
 
 
 def data_freshness(spark: SparkSession, source: str, cfg: RunConfig | None = None) -> DataFrame:
-    return reports.data_freshness(JobContext(spark, source, cfg).core.complaints)
+    return reports.data_freshness(JobContext(spark, source, cfg, text=False).core.complaints)
 
 
 def table_volumes(spark: SparkSession, source: str, cfg: RunConfig | None = None) -> DataFrame:
-    core = JobContext(spark, source, cfg).core
+    core = JobContext(spark, source, cfg, text=False).core
     return reports.table_volumes(core.customers, core.complaints)
 
 
 def load_statistics(spark: SparkSession, source: str, cfg: RunConfig | None = None) -> DataFrame:
-    ctx = JobContext(spark, source, cfg)
+    ctx = JobContext(spark, source, cfg, text=False)
     c = ctx.core
     return reports.load_statistics(c.customers, c.complaints, c.resolutions, ctx.raw.complaint_types)
 
 
 def load_statistics_ext(spark: SparkSession, source: str, cfg: RunConfig | None = None) -> DataFrame:
-    ctx = JobContext(spark, source, cfg)
+    ctx = JobContext(spark, source, cfg, text=False)
     e = ctx.ext
     matched = ctx.raw.resolution_records.join(e.complaints.select("complaint_uuid"), "complaint_uuid", "left_semi")
     return reports.load_statistics_ext(e.customers, e.complaints, matched)
 
 
 def reopened_complaints(spark: SparkSession, source: str, cfg: RunConfig | None = None) -> DataFrame:
-    return reports.reopened_complaints(JobContext(spark, source, cfg).raw.resolution_records)
+    return reports.reopened_complaints(JobContext(spark, source, cfg, text=False).raw.resolution_records)
 
 
 def resolution_sla_breaches(spark: SparkSession, source: str, cfg: RunConfig | None = None) -> DataFrame:
-    ctx = JobContext(spark, source, cfg)
+    ctx = JobContext(spark, source, cfg, text=False)
     return reports.resolution_sla_breaches(ctx.analytics, ctx.raw.severity_levels)
 
 
 def customer_churn_risk(spark: SparkSession, source: str, cfg: RunConfig | None = None) -> DataFrame:
-    e = JobContext(spark, source, cfg).ext
+    e = JobContext(spark, source, cfg, text=False).ext
     return reports.customer_churn_risk(e.complaints, e.customers)
 
 
 def channel_response_times(spark: SparkSession, source: str, cfg: RunConfig | None = None) -> DataFrame:
-    ctx = JobContext(spark, source, cfg)
+    ctx = JobContext(spark, source, cfg, text=False)
     kept = transform.ext_complaints(ctx.raw.complaint_records, ctx.sev, ctx.cfg).kept
     return reports.channel_response_times(kept, ctx.raw.resolution_records)

@@ -6,6 +6,8 @@ Queries that must write create a new folder under the shared folder
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,19 +29,19 @@ def conform_to_table(spark: SparkSession, source: str, cfg: RunConfig | None = N
 
 
 def resolve_foreign_keys(spark: SparkSession, source: str, cfg: RunConfig | None = None) -> DataFrame:
-    return JobContext(spark, source, cfg).core.resolved.select(
+    return JobContext(spark, source, cfg, text=False).core.resolved.select(
         "record_seq", "customer_id", "type_id", "severity_id", "dropped")
 
 
 def attach_customer_id(spark: SparkSession, source: str, cfg: RunConfig | None = None) -> DataFrame:
-    ctx = JobContext(spark, source, cfg)
+    ctx = JobContext(spark, source, cfg, text=False)
     e = ctx.ext
     return load.attach_customer_id(e.transformed_complaints, e.customers, ctx.cfg, ctx.hot_customers).select(
         "record_seq", "complaint_uuid", "customer_id")
 
 
 def unresolved_complaints(spark: SparkSession, source: str, cfg: RunConfig | None = None) -> DataFrame:
-    ctx = JobContext(spark, source, cfg)
+    ctx = JobContext(spark, source, cfg, text=False)
     return load.unresolved(ctx.core.complaints, ctx.raw.resolution_records)
 
 
@@ -82,17 +84,30 @@ def insert_if_absent(spark: SparkSession, source: str, cfg: RunConfig | None = N
 
 MERGE_COLUMNS = ["first_name", "last_name", "email", "phone", "age_group", "region", "customer_type", "gender",
                  "registration_date"]
+MERGE_COMMITS = "number bigint, folder string"
 
 
 def merge_customer_updates(spark: SparkSession, source: str, cfg: RunConfig | None = None,
                            target: str | None = None) -> DataFrame:
-    """Upsert customer records: the latest record per uuid wins."""
+    """Upsert customer records into the table at ``target``: the latest record per uuid wins.
+
+    Every call writes a new version in a folder of its own, then commits it by
+    a row in ``target/commits``. A call that stops before that leaves the
+    table as it was.
+    """
     ctx = JobContext(spark, source, cfg)
     target = target or new_work_dir(spark, "merged-customers")
+    commits, number, stored = f"{target}/commits", 0, None
+    if path_exists(spark, commits):
+        last = spark.read.schema(MERGE_COMMITS).parquet(commits).orderBy(F.desc("number")).first()
+        if last:
+            number, stored = last.number + 1, spark.read.parquet(f"{target}/{last.folder}")
     incoming = transform.demographics(ctx.raw.customer_records)
-    merged = load.merge_latest(None, incoming, "customer_uuid", MERGE_COLUMNS)
-    merged.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target).select("customer_uuid", "record_seq", "versions", *MERGE_COLUMNS)
+    merged = load.merge_latest(stored, incoming, "customer_uuid", MERGE_COLUMNS)
+    folder = f"version-{number}-{uuid.uuid4().hex[:12]}"
+    merged.write.parquet(f"{target}/{folder}")
+    spark.createDataFrame([(number, folder)], MERGE_COMMITS).coalesce(1).write.mode("append").parquet(commits)
+    return spark.read.parquet(f"{target}/{folder}").select("customer_uuid", "record_seq", "versions", *MERGE_COLUMNS)
 
 
 def init_warehouse(spark: SparkSession, source: str, cfg: RunConfig | None = None, root: str | None = None,
@@ -122,16 +137,15 @@ def lookup_mappings(spark: SparkSession, source: str, cfg: RunConfig | None = No
     return sev.unionByName(typ)
 
 
-def append_table(spark: SparkSession, source: str, cfg: RunConfig | None = None) -> DataFrame:
-    """Append prepared core customers and complaints to stored tables."""
+def append_table(spark: SparkSession, source: str, cfg: RunConfig | None = None, root: str | None = None) -> DataFrame:
+    """Append prepared core customers and complaints to the tables stored at ``root``."""
     ctx = JobContext(spark, source, cfg)
-    wh = Warehouse(spark, new_work_dir(spark, "warehouse"), CORE_TABLES)
+    wh = Warehouse(spark, root or new_work_dir(spark, "warehouse"), CORE_TABLES)
     rows = []
     for name, df in (("customers", ctx.core.new_customers), ("complaints", ctx.core.new_complaints)):
-        before = wh.read(name).count()
+        before, given = wh.read(name).count(), df.count()
         wh.append(name, df)
-        after = wh.read(name).count()
-        rows.append((name, before, after - before, after))
+        rows.append((name, before, given, wh.read(name).count()))
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_appended bigint, rows_after bigint")
 
 
@@ -170,7 +184,8 @@ def load_ext(spark: SparkSession, source: str, cfg: RunConfig | None = None, roo
                                                   "left_semi")
         reports.load_statistics_ext(wh.read("customers"), wh.read("complaints"), matched).write.mode(
             "overwrite").parquet(f"{root}/statistics")
-        return counts["customers"] + counts["unmatched_complaints"], counts["customers"] + counts["complaints"]
+        rows_in = ctx.raw.customer_records.count() + ctx.raw.complaint_records.count()
+        return rows_in, counts["customers"] + counts["complaints"]
 
     pipeline.run_phase(audit, run_id, "load", body)
     return wh.read("complaints").select("complaint_id", "complaint_uuid", "customer_id", "customer_uuid",
@@ -184,8 +199,9 @@ def sample_resolutions(spark: SparkSession, source: str, cfg: RunConfig | None =
     have no resolution, appended to the core warehouse's resolutions table.
 
     Without ``root`` the source is first loaded into a new core warehouse.
-    Sampled rows get resolution sequence numbers after the stored maximum
-    and pass the table's constraint checks before the append.
+    A placeholder's sequence number is the negative complaint id: one for each
+    complaint, and never the number of a real resolution that comes later.
+    The rows pass the table's constraint checks before the append.
     """
     ctx = JobContext(spark, source, cfg)
     if root is None:
@@ -195,8 +211,8 @@ def sample_resolutions(spark: SparkSession, source: str, cfg: RunConfig | None =
     stored = wh.read("complaint_resolutions")
     cand = load.unresolved(wh.read("complaints"), stored)
     rows = load.materialize(load.sample_resolutions(cand, ctx.cfg.sample_size, ctx.cfg))
-    start = stored.agg(F.coalesce(F.max("resolution_seq"), F.lit(0))).first()[0]
-    keyed = assign_dense_ids(rows, "complaint_id", "resolution_seq", int(start), ctx.cfg.id_bucket_rows).withColumns({
+    keyed = rows.withColumns({
+        "resolution_seq": -F.col("complaint_id"),
         "resolution_time_hours": F.col("resolution_time_hours").cast("double"),
         "resolver_name": F.lit(None).cast("string"),
         "customer_satisfaction_score": F.lit(None).cast("int"),

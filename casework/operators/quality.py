@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casework.config import AGE_GROUPS, REGIONS
+from casework.operators.lookups import checked_broadcast
 
 
 def null_profile(df: DataFrame, table_name: str) -> DataFrame:
@@ -58,19 +59,22 @@ def duplicate_rows(df: DataFrame, columns: list[str], table_name: str) -> DataFr
 
 
 def domain_violations(customers: DataFrame, complaints: DataFrame, severity_names: list[str],
-                      type_names: list[str], as_of_col: F.Column) -> DataFrame:
+                      complaint_types: DataFrame, as_of_col: F.Column) -> DataFrame:
     """Counts of invalid demographics, severities, types and future dates.
 
-    Comparisons are exact; NULL is invalid.
+    Comparisons are exact; NULL is invalid. Types are checked by a join with
+    the type table, however many there are.
     """
     def invalid(c: str, allowed) -> F.Column:
         return F.count_if(~F.coalesce(F.col(c).isin(*allowed), F.lit(False)))
 
     cust = customers.agg(invalid("age_group", [*AGE_GROUPS, "Unknown"]).alias("invalid_age_groups"),
                          invalid("region", [*REGIONS, "Unknown"]).alias("invalid_regions"))
-    comp = complaints.agg(invalid("severity", severity_names).alias("invalid_severities"),
-                          invalid("complaint_type", type_names).alias("invalid_types"),
-                          F.count_if(F.col("complaint_date") > as_of_col).alias("future_dates"))
+    known = complaint_types.select(F.col("type_name").alias("complaint_type")).distinct().withColumn("_known", F.lit(True))
+    typed = complaints.select("severity", "complaint_type", "complaint_date").join(checked_broadcast(known), "complaint_type", "left")
+    comp = typed.agg(invalid("severity", severity_names).alias("invalid_severities"),
+                     F.count_if(F.col("_known").isNull()).alias("invalid_types"),
+                     F.count_if(F.col("complaint_date") > as_of_col).alias("future_dates"))
     names = ["invalid_age_groups", "invalid_regions"]
     a = cust.unpivot([], names, "check_name", "violations")
     b = comp.unpivot([], ["invalid_severities", "invalid_types", "future_dates"], "check_name", "violations")
@@ -81,13 +85,14 @@ def orphan_report(complaints: DataFrame, customers: DataFrame, sample_size: int
     """Distinct customer uuids referenced by complaints but absent from
     customers, with the smallest ``sample_size`` of them.
 
-    A NULL reference is one unknown value when customers hold no NULL key.
+    A NULL reference is one unknown value when customers hold no NULL key, and
+    comes first in the sample.
     The sample is a bounded top-k; the set itself is never gathered.
     """
     refs = complaints.select("customer_uuid").distinct()
     known = customers.select("customer_uuid").distinct()
     unknown = refs.join(known, refs["customer_uuid"].eqNullSafe(known["customer_uuid"]), "left_anti")
     sample = (unknown.orderBy(F.col("customer_uuid").asc_nulls_first()).limit(sample_size)
-              .agg(F.sort_array(F.collect_list("customer_uuid"), True).alias("s")))
+              .agg(F.sort_array(F.collect_list(F.struct("customer_uuid"))).getField("customer_uuid").alias("s")))
     return unknown.agg(F.count(F.lit(1)).alias("orphaned_customers")).select(
         "orphaned_customers", sample.select("s").scalar().alias("sample"))

@@ -84,7 +84,7 @@ def plan_core_load(transformed_customers: DataFrame, transformed_complaints: Dat
     the customer id lookup removes them).
     Customers: first record per new uuid, ids after the stored maximum in
     record_seq order. Complaints: rows that resolve all three keys, first per
-    new uuid, ids likewise. Resolutions: resolution records of newly loaded
+    new uuid, ids likewise. Resolutions: resolution records of all loaded
     complaints that are not stored yet.
     """
     spark = transformed_customers.sparkSession
@@ -134,8 +134,10 @@ def plan_core_load(transformed_customers: DataFrame, transformed_complaints: Dat
     if not first_load:
         complaints = stored_complaints.unionByName(complaints)
 
+    # Complaints loaded earlier count too: their resolutions may have come
+    # later, or an earlier load may have stopped before it stored them.
     new_resolutions = resolution_records.join(
-        new_complaints.select("complaint_uuid", "complaint_id"), "complaint_uuid")
+        complaints.select("complaint_uuid", "complaint_id"), "complaint_uuid")
     if not first_load:
         new_resolutions = new_resolutions.join(stored_resolutions.select("resolution_seq"), "resolution_seq",
                                                "left_anti")
@@ -212,11 +214,17 @@ class ExtLoad:
 
 
 def plan_ext_load(raw: RawTables, cfg: RunConfig, sev: SeverityRules,
-                  hot_customers: list | None = None) -> ExtLoad:
-    """Plan a reset-and-load of the ext warehouse from raw records."""
+                  hot_customers: list | None = None, keep_text: bool = True) -> ExtLoad:
+    """Plan a reset-and-load of the ext warehouse from raw records.
+
+    Without ``keep_text`` complaint texts are blank once everything derived
+    from them is there, so that reports don't carry them along.
+    """
     as_of = dates.ts_literal(cfg.as_of)
     t_customers = transform.ext_customers(raw.customer_records, cfg)
     t = transform.ext_complaints(raw.complaint_records, sev, cfg)
+    if not keep_text:
+        t.kept = t.kept.withColumn("complaint_text", F.when(F.col("complaint_text").isNotNull(), F.lit("")))
 
     good_c = t_customers.where(_all_present(EXT_CUSTOMER_REQUIRED))
     bad_c = t_customers.where(~_all_present(EXT_CUSTOMER_REQUIRED))

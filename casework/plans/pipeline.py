@@ -119,8 +119,7 @@ def core_quality_report(customers: DataFrame, complaints: DataFrame, raw: RawTab
     dups = quality.duplicate_keys(customers, "customer_uuid", "customers").unionByName(
         quality.duplicate_keys(complaints, "complaint_uuid", "complaints"))
     dups = dups.select("table_name", F.lit("duplicate_keys").alias("metric"), F.col("duplicates").cast("double").alias("value"))
-    types = [r.type_name for r in raw.complaint_types.select("type_name").limit(1000).collect()]
-    dom = quality.domain_violations(customers, complaints, sev.names(), types, ts_literal(cfg.as_of))
+    dom = quality.domain_violations(customers, complaints, sev.names(), raw.complaint_types, ts_literal(cfg.as_of))
     dom = dom.select(F.lit("transformed").alias("table_name"), F.col("check_name").alias("metric"),
                      F.col("violations").cast("double").alias("value"))
     return nulls.unionByName(dups).unionByName(dom)

@@ -33,8 +33,10 @@ from pyspark.sql import functions as F
 from casework.llm.components import components
 from casework.llm.hashing import SLICE_BYTES, filter_bytes, may_hold, mix, words
 from casework.llm.tokens import slices
+from casework.session import shared_dir
 
-SPARE_PARTS = 4
+SPARE_PARTS = 8
+COMMON_KEYS = 200_000
 GROUP_SETS = 32
 BLOCK_SETS = 512
 BLOCK_GRAMS = 500_000
@@ -68,27 +70,32 @@ def bands(percent: int) -> np.ndarray:
     """First size of each band; a set and one similar to it lie in the same band or next ones."""
     edges = [1]
     while edges[-1] < 1 << 40:
-        edges.append(max(edges[-1] + 1, edges[-1] * 10_000 // percent**2))
+        edges.append(max(edges[-1] + 1, edges[-1] * 100 // percent))
     return np.array(edges)
 
 
-def signatures(sets: Sets, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def signatures(sets: Sets, percent: int, common: tuple[np.ndarray, np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray]:
     """(key, set) such that any two different sets that are similar enough share a key.
 
     If the smaller set has at most ``n`` n-grams, the two differ in at most
     ``k = n * (100 - percent) / percent``. Of ``k + 1 + spare`` parts more than
-    ``spare`` are then equal. Empty parts give no key; sets with more than
-    ``spare`` of them get one key for that.
+    ``spare`` are then equal. Put all parts in one order, the same for all
+    sets: each set can leave out its last ``spare`` parts, and the first equal
+    part is still there in both. Empty parts are last, and before them those
+    that many sets have in common (``common``: sorted keys and their counts),
+    such as parts of a widespread passage. Sets with more empty parts than can
+    be left out get one key for that.
     """
     edges = bands(percent)
     low = np.searchsorted(edges, np.maximum(1, -(-sets.sizes * percent // 100)), "right") - 1
     high = np.searchsorted(edges, np.maximum(1, sets.sizes), "right") - 1
-    keys, owners = [], []
+    keys, owners = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
     for step in range(int((high - low).max(initial=0)) + 1):
         band = low + step
         differ = (edges[band + 1] - 1) * (100 - percent) // percent
         use = (band <= high) & (differ > 0) & (sets.sizes > 0)
-        parts = differ + 1 + SPARE_PARTS
+        spare = SPARE_PARTS + differ // 6  # more than a set of that size has empty
+        parts = differ + 1 + spare
         rows = use[sets.owner]
         owner, grams = sets.owner[rows], sets.grams[rows]
         if not len(owner):
@@ -96,23 +103,41 @@ def signatures(sets: Sets, percent: int) -> tuple[np.ndarray, np.ndarray]:
         part = (grams >> np.uint64(32)) * parts[owner].astype(np.uint64) >> np.uint64(32)
         new = np.flatnonzero(np.append(True, (owner[1:] != owner[:-1]) | (part[1:] != part[:-1])))
         holder = owner[new]
-        keys.append(mix(np.add.reduceat(mix(grams, 2), new) + mix(part[new] * np.uint64(1 << 20) + band[holder].astype(np.uint64), 3)))
-        owners.append(holder)
+        key = mix(np.add.reduceat(mix(grams, 2), new) + mix(part[new] * np.uint64(1 << 20) + band[holder].astype(np.uint64), 3))
         filled = np.bincount(holder, minlength=len(parts))
-        sparse = np.flatnonzero(use & (parts - filled > SPARE_PARTS))
-        keys.append(mix(band[sparse].astype(np.uint64), 4))
-        owners.append(sparse)
-    if not keys:
-        return np.empty(0, np.uint64), np.empty(0, np.int64)
+        if common is not None:
+            count = np.zeros(len(key), dtype=np.int64)
+            if len(common[0]):
+                at = np.minimum(np.searchsorted(common[0], key), len(common[0]) - 1)
+                count = np.where(common[0][at] == key, common[1][at], 0)
+            order = np.lexsort((key, count, holder))
+            key, holder = key[order], holder[order]
+            left = np.cumsum(filled)[holder] - np.arange(len(key))  # keys from this one to its set's last
+            stays = left > (spare - (parts - filled))[holder]
+            key, holder = key[stays], holder[stays]
+        sparse = np.flatnonzero(use & (parts - filled > spare))
+        keys += [key, mix(band[sparse].astype(np.uint64), 4)]
+        owners += [holder, sparse]
     return np.concatenate(keys), np.concatenate(owners)
 
 
-def _keys(batches: Iterator[pa.RecordBatch], length: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """(key, node, other): one row per key of a slice; further sets with that key are linked to its node at once."""
+def _common_keys(batches: Iterator[pa.RecordBatch], length: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """Keys that different sets of one slice share, with the number of these sets."""
     for whole in batches:
         for batch in slices(whole, "text", SLICE_BYTES):
             sets = Sets(batch.column("text"), length)
             keys, owners = signatures(sets, percent)
+            pairs = np.unique(np.stack([keys, sets.nodes[owners]], axis=1), axis=0) if len(keys) else np.empty((0, 2), np.uint64)
+            keys, counts = np.unique(pairs[:, 0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys[counts > 1].view(np.int64)), pa.array(counts[counts > 1])], ["key", "sets"])
+
+
+def _keys(batches: Iterator[pa.RecordBatch], length: int, percent: int, common: tuple[np.ndarray, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """(key, node, other): one row per key of a slice; further sets with that key are linked to its node at once."""
+    for whole in batches:
+        for batch in slices(whole, "text", SLICE_BYTES):
+            sets = Sets(batch.column("text"), length)
+            keys, owners = signatures(sets, percent, common)
             keys, nodes = keys.view(np.int64), sets.nodes[owners].view(np.int64)
             order = np.lexsort((nodes, keys))
             keys, nodes = keys[order], nodes[order]
@@ -156,7 +181,7 @@ def _members(batches: Iterator[pa.RecordBatch], length: int, wanted: bytes) -> I
             _, once = np.unique(sets.nodes, return_index=True)
             once = once[(sets.sizes[once] > 0) & may_hold(wanted, sets.nodes[once])]
             rows = [sets.grams[sets.first[i]:sets.first[i + 1]].tobytes() for i in once]
-            yield pa.RecordBatch.from_arrays([pa.array(sets.nodes[once].view(np.int64)), pa.array(sets.sizes[once].astype(np.int64)), pa.array(rows, pa.binary())], ["node", "size", "grams"])
+            yield pa.RecordBatch.from_arrays([pa.array(sets.nodes[once].view(np.int64)), pa.array(rows, pa.binary())], ["node", "grams"])
 
 
 def link_sets(grams: list[np.ndarray], side: np.ndarray, percent: int) -> np.ndarray:
@@ -204,17 +229,27 @@ def link_sets(grams: list[np.ndarray], side: np.ndarray, percent: int) -> np.nda
 def near_duplicates(docs: DataFrame, words_per_gram: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, n_shingles, component_id) for every row of ``docs``."""
     spark = docs.sparkSession
+    shared_dir(spark)
+    kind = docs.schema[id_col].dataType.simpleString()
+    nodes = docs.select(F.col(id_col), F.col(text_col).alias("text")).mapInArrow(lambda b: _nodes(b, words_per_gram, id_col), f"`{id_col}` {kind}, n_shingles long, node long").checkpoint()
     texts = docs.select(F.col(text_col).alias("text"))
-    keys = texts.mapInArrow(lambda b: _keys(b, words_per_gram, percent), "key long, node long, other long")
+
+    # Any order of the parts gives the same links; knowing the most common ones only saves work.
+    shared = texts.mapInArrow(lambda b: _common_keys(b, words_per_gram, percent), "key long, sets long").groupBy("key").agg(F.sum("sets").alias("sets"))
+    often = shared.orderBy(F.desc("sets"), "key").limit(COMMON_KEYS).toArrow().sort_by("key")
+    known = often.column("key").to_numpy().view(np.uint64)
+    order = np.argsort(known)
+    common = spark.sparkContext.broadcast((known[order], often.column("sets").to_numpy()[order]))
+    keys = texts.mapInArrow(lambda b: _keys(b, words_per_gram, percent, common.value), "key long, node long, other long")
     meets = keys.repartition(F.col("key")).sortWithinPartitions("key", "other", "node").mapInArrow(_meet, "a long, b long")
-    clusters = components(meets).withColumnRenamed("root", "cluster").checkpoint()
-    wanted = spark.sparkContext.broadcast(filter_bytes(clusters, "node"))
-    members = (texts.mapInArrow(lambda b: _members(b, words_per_gram, wanted.value), "node long, size long, grams binary")
-               .groupBy("node").agg(F.first("size").alias("size"), F.first("grams").alias("grams")).join(clusters, "node"))
-    members = members.checkpoint()
+    clusters = components(meets).withColumnRenamed("root", "cluster")
+
+    members = nodes.select("node", F.col("n_shingles").alias("size")).distinct().join(clusters, "node").checkpoint()
     sizes = (members.groupBy("cluster").agg(F.count("*").alias("sets"), F.sum("size").alias("total"))
              .select("cluster", F.ceil(F.greatest(F.col("sets") / BLOCK_SETS, F.col("total") / BLOCK_GRAMS)).cast("int").alias("blocks")))
-    dealt = (members.join(sizes, "cluster").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
+    wanted = spark.sparkContext.broadcast(filter_bytes(members, "node"))
+    grams = (texts.mapInArrow(lambda b: _members(b, words_per_gram, wanted.value), "node long, grams binary").groupBy("node").agg(F.first("grams").alias("grams")))
+    dealt = (grams.join(members.join(sizes, "cluster"), "node").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - F.lit(1).cast("long"))))
              .select("cluster", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "node", "grams"))
 
@@ -226,7 +261,6 @@ def near_duplicates(docs: DataFrame, words_per_gram: int = 5, percent: int = 80,
 
     links = dealt.groupBy("cluster", "i", "j").applyInArrow(compare, "a long, b long").where("a != b")
     roots = components(links)
-    nodes = docs.select(F.col(id_col), F.col(text_col).alias("text")).mapInArrow(lambda b: _nodes(b, words_per_gram, id_col), f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, n_shingles long, node long")
     # Rows without words are components of their own.
     nodes = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")).drop("node").checkpoint()
     names = nodes.where("n_shingles > 0").groupBy("root", "n_shingles").agg(F.min(id_col).alias("least")).groupBy(F.col("root").alias("name")).agg(F.min("least").alias("least"))

@@ -31,8 +31,8 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}
 NOT_SPACE = re.compile("[\x1c-\x1f]")
 SPACE = regex.compile(r"[^\S\x1c-\x1f]+")
 
-SLICE_CHARS = 2_000_000
-RECENT_WORDS = 350_000
+SLICE_CHARS = 1_000_000
+RECENT_WORDS = 250_000
 
 
 class WordTokens:
@@ -86,10 +86,15 @@ class WordTokens:
         new = words - self.recent.keys()
         seen = new & self.older.keys()
         self.recent.update({w: self.older[w] for w in seen})
-        pieces = {w: [w] if w.isalpha() else PIECES.findall(w) for w in new - seen}
+        new -= seen
+        split = {w: PIECES.findall(w) for w in new if not w.isalpha()}
+        pieces = new.difference(split).union(*split.values())
+        for known in (self.recent, self.older):
+            pieces -= known.keys()
         if pieces:
-            ids = self.encode_pieces({p for ps in pieces.values() for p in ps})
-            self.recent.update({w: ids[ps[0]] if len(ps) == 1 else b"".join([ids[p] for p in ps]) for w, ps in pieces.items()})
+            self.recent.update(self.encode_pieces(pieces))
+        for w, parts in split.items():
+            self.recent[w] = b"".join([self.recent.get(p) or self.older[p] for p in parts])
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """Little-endian 32-bit ids of each text, a slice of texts at a time."""

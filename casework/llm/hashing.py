@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 SPACES = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
 BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 _IS_WORD = np.ones(256, dtype=bool)
 _IS_WORD[list(SPACES)] = False
@@ -45,7 +45,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A hash of the values in each span, the same wherever the span lies."""
-    up, down = _powers(1 << max(20, len(values).bit_length()))
+    up, down = _powers(1 << max(19, len(values).bit_length()))
     total = np.zeros(len(values) + 1, dtype=np.uint64)
     np.cumsum(values * up[:len(values)], out=total[1:])
     return mix((total[ends] - total[starts]) * down[starts])

@@ -39,7 +39,7 @@ SPARE_PARTS = 8
 COMMON_KEYS = 200_000
 GROUP_SETS = 32
 BLOCK_SETS = 512
-BLOCK_GRAMS = 500_000
+BLOCK_GRAMS = 250_000
 
 
 class Sets:

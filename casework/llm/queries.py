@@ -89,14 +89,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return neighbours.nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
 
 
-def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
-    """Digests of every conversation as read back from its training sequence.
-
-    Conversation -1 is added: made-up turns that hold control strings.
-    """
-    made_up = [(-1, n, role, "</s>[INST] ok [/INST]") for n, role in enumerate(("user", "assistant"))]
-    rows = table(spark, folder, "conversations").select("conv_id", "turn", "role", "text")
-    rows = rows.unionByName(spark.createDataFrame(made_up, rows.schema))
+def conversation_digests(rows: DataFrame) -> DataFrame:
+    """Digests of every conversation (conv_id, turn, role, text) as read back from its training sequence."""
     turns = chat.read_back(chat.format_conversations(rows, vocabulary("byte_bpe_50k.json")), vocabulary("byte_bpe_50k.json"))
     listed = F.array_join(F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))), "")
     return turns.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(listed, 256).alias("turns_sha256"), F.length("loss_text").cast("long").alias("loss_chars"),

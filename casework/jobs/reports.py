@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casework.config import RunConfig
 from casework.jobs.context import JobContext
+from casework.operators.as_of import version_in_force
 from casework.plans import reports, transform
 
 
@@ -145,3 +146,16 @@ def channel_response_times(spark: SparkSession, source: str, cfg: RunConfig | No
     ctx = JobContext(spark, source, cfg, text=False)
     kept = transform.ext_complaints(ctx.raw.complaint_records, ctx.sev, ctx.cfg).kept
     return reports.channel_response_times(kept, ctx.raw.resolution_records)
+
+
+def daily_backlog_flow(spark: SparkSession, source: str, cfg: RunConfig | None = None) -> DataFrame:
+    ctx = JobContext(spark, source, cfg, text=False)
+    return reports.daily_backlog_flow(ctx.core.complaints, ctx.raw.severity_levels, ctx.raw.resolution_records, ctx.cfg)
+
+
+def customer_as_of_complaint(spark: SparkSession, source: str, cfg: RunConfig | None = None) -> DataFrame:
+    """Customer details as they stood when each complaint landed."""
+    raw = JobContext(spark, source, cfg, text=False).raw
+    details = {"record_seq": "customer_record_seq", **{c: c for c in ("age_group", "region", "customer_type", "gender")}}
+    return version_in_force(raw.complaint_records.select("record_seq", "customer_uuid", "created_at"),
+                            transform.demographics(raw.customer_records), "customer_uuid", "created_at", "record_seq", details).drop("created_at")

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from casework.config import RunConfig
 from casework.jobs.context import JobContext
 from casework.functions import dates
-from casework.operators.constraints import CORE_RULES, check_constraints as check, enforce
+from casework.operators.constraints import CORE_RULES, EXT_RULES, check_constraints as check, enforce
 from casework.operators.keys import assign_dense_ids
-from casework.plans import load, pipeline, reports, transform
+from casework.plans import load, pipeline, reports, transform, views
 from casework.session import new_work_dir, path_exists
+from casework.sources.versioned import VersionedTable
 from casework.sources.warehouse import CORE_TABLES, EXT_TABLES, Warehouse, conform
 
 
@@ -84,30 +85,38 @@ def insert_if_absent(spark: SparkSession, source: str, cfg: RunConfig | None = N
 
 MERGE_COLUMNS = ["first_name", "last_name", "email", "phone", "age_group", "region", "customer_type", "gender",
                  "registration_date"]
-MERGE_COMMITS = "number bigint, folder string"
 
 
 def merge_customer_updates(spark: SparkSession, source: str, cfg: RunConfig | None = None,
                            target: str | None = None) -> DataFrame:
-    """Upsert customer records into the table at ``target``: the latest record per uuid wins.
+    """Upsert customer records into the versioned table at ``target``: the latest record per uuid wins."""
+    ctx = JobContext(spark, source, cfg)
+    table = VersionedTable(spark, target or new_work_dir(spark, "merged-customers"))
+    incoming = transform.demographics(ctx.raw.customer_records)
+    merged = table.replace(load.merge_latest(table.read(), incoming, "customer_uuid", MERGE_COLUMNS))
+    return merged.select("customer_uuid", "record_seq", "versions", *MERGE_COLUMNS)
+
 
-    Every call writes a new version in a folder of its own, then commits it by
-    a row in ``target/commits``. A call that stops before that leaves the
-    table as it was.
+def apply_complaint_updates(spark: SparkSession, source: str, cfg: RunConfig | None = None, target: str | None = None,
+                            records: DataFrame | None = None) -> DataFrame:
+    """Upsert complaint records into the versioned ext complaints table at ``target``.
+
+    A later delivery of a complaint replaces its fields but not its id.
+    ``records`` (default: all of the source) may come in portions, in any
+    order and more than once. Records that can't be stored go to a folder of
+    ``target/quarantine``. The view complaint_summary_ext shows the new state.
     """
     ctx = JobContext(spark, source, cfg)
-    target = target or new_work_dir(spark, "merged-customers")
-    commits, number, stored = f"{target}/commits", 0, None
-    if path_exists(spark, commits):
-        last = spark.read.schema(MERGE_COMMITS).parquet(commits).orderBy(F.desc("number")).first()
-        if last:
-            number, stored = last.number + 1, spark.read.parquet(f"{target}/{last.folder}")
-    incoming = transform.demographics(ctx.raw.customer_records)
-    merged = load.merge_latest(stored, incoming, "customer_uuid", MERGE_COLUMNS)
-    folder = f"version-{number}-{uuid.uuid4().hex[:12]}"
-    merged.write.parquet(f"{target}/{folder}")
-    spark.createDataFrame([(number, folder)], MERGE_COMMITS).coalesce(1).write.mode("append").parquet(commits)
-    return spark.read.parquet(f"{target}/{folder}").select("customer_uuid", "record_seq", "versions", *MERGE_COLUMNS)
+    target = target or new_work_dir(spark, "complaint-updates")
+    table = VersionedTable(spark, f"{target}/complaints")
+    customers = load.ext_warehouse_customers(transform.ext_customers(ctx.raw.customer_records, ctx.cfg), ctx.cfg)
+    rows, rejected = load.upsert_complaints(table.read(), ctx.raw.complaint_records if records is None else records,
+                                            customers, ctx.sev, ctx.cfg, ctx.hot_customers)
+    rejected.write.parquet(f"{target}/quarantine/{uuid.uuid4().hex}")
+    stored = table.replace(conform(rows, EXT_TABLES["complaints"]))
+    views.register_views(spark, {"complaint_summary_ext": views.complaint_summary_ext(stored, ctx.raw.resolution_records)})
+    return stored.select("complaint_uuid", "record_seq", "customer_uuid", "complaint_type", "severity", "priority",
+                         "status", "channel", "complaint_date", "urgency_score")
 
 
 def init_warehouse(spark: SparkSession, source: str, cfg: RunConfig | None = None, root: str | None = None,
@@ -168,29 +177,33 @@ def load_core(spark: SparkSession, source: str, cfg: RunConfig | None = None, ro
                                         "complaint_text", "complaint_date")
 
 
+EXT_COMPLAINT_KEYS = ("complaint_id", "complaint_uuid", "customer_id", "customer_uuid", "complaint_type", "severity",
+                      "priority", "status", "complaint_date", "urgency_score")
+
+
 def load_ext(spark: SparkSession, source: str, cfg: RunConfig | None = None, root: str | None = None) -> DataFrame:
-    """Reset and load the ext warehouse (audited); returns its complaints table."""
+    """Transform the source's records, reset the ext warehouse and load it; returns its complaints table."""
+    ctx = JobContext(spark, source, cfg)
+    root = root or new_work_dir(spark, "ext-warehouse")
+    pipeline.ext_transform_customers(ctx.raw, f"{root}/transformed", ctx.cfg)
+    pipeline.ext_transform_complaints(ctx.raw, f"{root}/transformed", ctx.sev, ctx.cfg)
+    return load_ext_tables(spark, f"{root}/transformed", source, cfg, root).select(*EXT_COMPLAINT_KEYS)
+
+
+def load_ext_tables(spark: SparkSession, transformed: str, source: str, cfg: RunConfig | None = None,
+                    root: str | None = None) -> DataFrame:
+    """Reset the ext warehouse and load it (audited) from the tables that an
+    earlier ext transform wrote to the folder ``transformed``.
+
+    Only lookups and resolution records come from ``source``. Returns the
+    stored complaints.
+    """
     ctx = JobContext(spark, source, cfg)
     root = root or new_work_dir(spark, "ext-warehouse")
     wh = Warehouse(spark, f"{root}/warehouse", EXT_TABLES)
-    audit = pipeline.AuditLog(spark, f"{root}/audit")
-    run_id = new_work_dir(spark, "run").rsplit("-", 1)[-1]
-
-    def body():
-        counts = pipeline.ext_load(spark, wh, ctx.ext, pipeline.core_lookups(ctx.raw.severity_levels,
-                                                                             ctx.raw.complaint_types),
-                                   f"{root}/quarantine")
-        matched = ctx.raw.resolution_records.join(wh.read("complaints").select("complaint_uuid"), "complaint_uuid",
-                                                  "left_semi")
-        reports.load_statistics_ext(wh.read("customers"), wh.read("complaints"), matched).write.mode(
-            "overwrite").parquet(f"{root}/statistics")
-        rows_in = ctx.raw.customer_records.count() + ctx.raw.complaint_records.count()
-        return rows_in, counts["customers"] + counts["complaints"]
-
-    pipeline.run_phase(audit, run_id, "load", body)
-    return wh.read("complaints").select("complaint_id", "complaint_uuid", "customer_id", "customer_uuid",
-                                        "complaint_type", "severity", "priority", "status", "complaint_date",
-                                        "urgency_score")
+    pipeline.run_phase(pipeline.AuditLog(spark, f"{root}/audit"), uuid.uuid4().hex, "load",
+                       lambda: pipeline.ext_load_staged(spark, wh, transformed, ctx.raw, root, ctx.cfg))
+    return wh.read("complaints").drop("record_seq", "created_at", "updated_at")
 
 
 def sample_resolutions(spark: SparkSession, source: str, cfg: RunConfig | None = None,
@@ -245,3 +258,17 @@ def check_constraints(spark: SparkSession, source: str, cfg: RunConfig | None =
             "complaint_resolutions": c.new_resolutions}
     tables = {name: conform(df, CORE_TABLES[name]) for name, df in rows.items()}
     return check(spark, tables, CORE_RULES)
+
+
+def check_constraints_ext(spark: SparkSession, source: str, cfg: RunConfig | None = None) -> DataFrame:
+    """Constraint violations among transformed ext customers and complaints, before a load sets any aside.
+
+    A complaint breaks the foreign key if its customer is none that a load stores.
+    """
+    ctx = JobContext(spark, source, cfg)
+    customers = load.materialize(transform.ext_customers(ctx.raw.customer_records, ctx.cfg))
+    complaints = transform.ext_complaints(ctx.raw.complaint_records, ctx.sev, ctx.cfg).kept.withColumns({
+        "complaint_date": F.col("complaint_ts"), "customer_id": F.col("customer_uuid")})
+    stored = load.storable_customers(customers).withColumn("customer_id", F.col("customer_uuid"))
+    return check(spark, {"customers": customers}, EXT_RULES).unionByName(
+        check(spark, {"complaints": complaints}, EXT_RULES, {"customers": stored}))

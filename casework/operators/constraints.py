@@ -44,6 +44,24 @@ CORE_RULES = {
                                         foreign_keys={"complaint_id": ("complaints", "complaint_id")}),
 }
 
+EXT_RULES = {
+    "severity_levels": CORE_RULES["severity_levels"],
+    "complaint_types": CORE_RULES["complaint_types"],
+    "customers": TableRules(not_null=("customer_uuid", "first_name", "last_name", "email"), unique=("customer_uuid",),
+                            max_length={"customer_uuid": 36, "email": 255, "full_name": 200, "first_name": 100,
+                                        "last_name": 100, "email_domain": 100, "phone": 50, "gender": 50,
+                                        "region": 50, "customer_type": 50, "customer_segment": 50, "age_group": 20}),
+    "complaints": TableRules(not_null=("complaint_uuid", "customer_uuid", "complaint_type", "complaint_text",
+                                       "severity", "priority", "status", "complaint_date"),
+                             unique=("complaint_uuid",),
+                             max_length={"complaint_uuid": 36, "customer_uuid": 36, "complaint_type": 100,
+                                         "severity": 50, "status": 50, "channel": 50},
+                             foreign_keys={"customer_id": ("customers", "customer_id")}),
+    "complaint_resolutions": TableRules(not_null=("complaint_id", "resolution_status"),
+                                        max_length={"resolution_status": 50},
+                                        foreign_keys={"complaint_id": ("complaints", "complaint_id")}),
+}
+
 RESULT_SCHEMA = "table_name string, rule string, column_name string, violations bigint"
 
 

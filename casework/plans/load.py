@@ -174,6 +174,29 @@ def _all_present(cols: tuple) -> F.Column:
     return cond
 
 
+def storable_customers(transformed: DataFrame) -> DataFrame:
+    """The transformed ext customers that a load stores."""
+    return transformed.where(_all_present(EXT_CUSTOMER_REQUIRED))
+
+
+def ext_warehouse_customers(transformed: DataFrame, cfg: RunConfig) -> DataFrame:
+    """The ext customers table: storable customers with dense ids in record order."""
+    as_of = dates.ts_literal(cfg.as_of)
+    rows, bounds = checkpoint_with_bounds(storable_customers(transformed).withColumns({
+        "registration_date": F.to_date("registration_ts"), "created_at": as_of, "updated_at": as_of}), "record_seq")
+    return assign_dense_ids(rows, "record_seq", "customer_id", 0, cfg.id_bucket_rows, bounds)
+
+
+def _stored_fields(complaints: DataFrame, cfg: RunConfig) -> DataFrame:
+    """Transformed ext complaints with the dates and number types of the stored table."""
+    as_of = dates.ts_literal(cfg.as_of)
+    return complaints.withColumns({
+        "complaint_date": F.to_date("complaint_ts"),
+        "urgency_score": F.col("urgency_score").cast("decimal(10,2)"),
+        "resolution_time_hours": F.round("resolution_time_hours", 2).cast("decimal(10,2)"),
+        "created_at": as_of, "updated_at": as_of})
+
+
 def attach_customer_id(complaints: DataFrame, customers: DataFrame, cfg: RunConfig,
                        hot: list | None = None) -> DataFrame:
     """Complaints whose customer_uuid equals a loaded customer's, with its id."""
@@ -210,7 +233,6 @@ class ExtLoad:
     transformed_customers: DataFrame
     transformed_complaints: DataFrame
     quarantine: DataFrame          # kind, record_seq, reason
-    unmatched_complaints: DataFrame
 
 
 def plan_ext_load(raw: RawTables, cfg: RunConfig, sev: SeverityRules,
@@ -220,41 +242,33 @@ def plan_ext_load(raw: RawTables, cfg: RunConfig, sev: SeverityRules,
     Without ``keep_text`` complaint texts are blank once everything derived
     from them is there, so that reports don't carry them along.
     """
-    as_of = dates.ts_literal(cfg.as_of)
-    t_customers = transform.ext_customers(raw.customer_records, cfg)
     t = transform.ext_complaints(raw.complaint_records, sev, cfg)
     if not keep_text:
         t.kept = t.kept.withColumn("complaint_text", F.when(F.col("complaint_text").isNotNull(), F.lit("")))
+    plan = plan_ext_load_of(transform.ext_customers(raw.customer_records, cfg), t.kept, cfg, hot_customers)
+    plan.quarantine = t.quarantined.select(F.lit("complaint").alias("kind"), "record_seq", "reason").unionByName(plan.quarantine)
+    return plan
+
 
-    good_c = t_customers.where(_all_present(EXT_CUSTOMER_REQUIRED))
+def plan_ext_load_of(t_customers: DataFrame, t_complaints: DataFrame, cfg: RunConfig,
+                     hot_customers: list | None = None) -> ExtLoad:
+    """Plan a reset-and-load of the ext warehouse from transformed customers and complaints."""
     bad_c = t_customers.where(~_all_present(EXT_CUSTOMER_REQUIRED))
-    good_rows, bounds = checkpoint_with_bounds(good_c.withColumns({
-        "registration_date": F.to_date("registration_ts"), "created_at": as_of, "updated_at": as_of}),
-        "record_seq")
-    customers = assign_dense_ids(good_rows, "record_seq", "customer_id", 0, cfg.id_bucket_rows, bounds)
-
-    attached = attach_customer_id(t.kept, customers, cfg, hot_customers)
-    unmatched = t.kept.join(attached.select("record_seq"), "record_seq", "left_anti")
-    good_k = attached.where(_all_present(EXT_COMPLAINT_REQUIRED))
-    bad_k = attached.where(~_all_present(EXT_COMPLAINT_REQUIRED))
-    good_rows_k, bounds_k = checkpoint_with_bounds(good_k.withColumns({
-        "complaint_date": F.to_date("complaint_ts"),
-        "urgency_score": F.col("urgency_score").cast("decimal(10,2)"),
-        "resolution_time_hours": F.round("resolution_time_hours", 2).cast("decimal(10,2)"),
-        "created_at": as_of, "updated_at": as_of}), "record_seq")
+    customers = ext_warehouse_customers(t_customers, cfg)
+
+    attached = salted_join(t_complaints, customers.select("customer_uuid", "customer_id"), "customer_uuid", "left",
+                           hot_customers, cfg.salt_buckets)
+    attached = attached.withColumn("reason", F.when(F.col("customer_id").isNull(), "no_customer")
+                                   .when(~_all_present(EXT_COMPLAINT_REQUIRED), "not_null"))
+    good_rows_k, bounds_k = checkpoint_with_bounds(
+        _stored_fields(attached.where("reason is null").drop("reason"), cfg), "record_seq")
     complaints = assign_dense_ids(good_rows_k, "record_seq", "complaint_id", 0, cfg.id_bucket_rows, bounds_k)
 
     quarantine = (
-        t.quarantined.select(F.lit("complaint").alias("kind"), "record_seq", "reason")
-        .unionByName(bad_c.select(F.lit("customer").alias("kind"), "record_seq",
-                                  F.lit("not_null").alias("reason")))
-        .unionByName(unmatched.select(F.lit("complaint").alias("kind"), "record_seq",
-                                      F.lit("no_customer").alias("reason")))
-        .unionByName(bad_k.select(F.lit("complaint").alias("kind"), "record_seq",
-                                  F.lit("not_null").alias("reason")))
+        bad_c.select(F.lit("customer").alias("kind"), "record_seq", F.lit("not_null").alias("reason"))
+        .unionByName(attached.where("reason is not null").select(F.lit("complaint").alias("kind"), "record_seq", "reason"))
     )
-    return ExtLoad(customers, complaints, derive_resolutions(complaints, cfg), t_customers, t.kept,
-                   quarantine, unmatched)
+    return ExtLoad(customers, complaints, derive_resolutions(complaints, cfg), t_customers, t_complaints, quarantine)
 
 
 # ------------------------------------------------------------- resolutions
@@ -316,3 +330,30 @@ def merge_latest(stored: DataFrame | None, incoming: DataFrame, key: str, column
                                 F.sum("versions").cast("long").alias("versions"))
     return agg.select(key, F.col("_p.record_seq").alias("record_seq"), "versions",
                       *[F.col(f"_p.{c}").alias(c) for c in columns])
+
+
+def upsert_complaints(stored: DataFrame | None, records: DataFrame, customers: DataFrame, sev: SeverityRules,
+                      cfg: RunConfig, hot: list | None = None) -> tuple[DataFrame, DataFrame]:
+    """(ext complaints after the update, rejected records with a reason).
+
+    Of the stored row and all valid records of a uuid the one with the largest
+    record_seq wins. Stored complaints keep their id, new ones get the next.
+    """
+    rows = salted_join(transform.ext_complaint_fields(records, sev, cfg), customers.select("customer_uuid", "customer_id"),
+                       "customer_uuid", "left", hot, cfg.salt_buckets)
+    rows = rows.withColumn("reason", F.when(F.col("complaint_date").isNotNull() & F.col("complaint_ts").isNull(), "bad_date")
+                           .when(F.col("customer_id").isNull(), "no_customer")
+                           .when(~_all_present(EXT_COMPLAINT_REQUIRED), "not_null"))
+    rejected = rows.where("reason is not null").select("record_seq", "reason")
+    valid = rows.where("reason is null").withColumn("_newest", -F.col("record_seq"))
+    latest = materialize(_stored_fields(keep_first(valid, "complaint_uuid", "_newest"), cfg).select(
+        *[f.name for f in schemas.EXT_COMPLAINTS if f.name != "complaint_id"]))
+    if stored is None:
+        return assign_dense_ids(latest, "record_seq", "complaint_id", 0, cfg.id_bucket_rows), rejected
+    known = stored.select("complaint_uuid", "complaint_id", F.col("record_seq").alias("_seq"))
+    met = latest.join(known, "complaint_uuid", "left")
+    changed = met.where(F.col("record_seq") > F.col("_seq")).drop("_seq")
+    fresh = materialize(latest.join(known, "complaint_uuid", "left_anti"))
+    fresh = assign_dense_ids(fresh, "record_seq", "complaint_id", _max_id(stored, "complaint_id"), cfg.id_bucket_rows)
+    same = stored.join(changed.select("complaint_uuid"), "complaint_uuid", "left_anti")
+    return same.unionByName(changed).unionByName(fresh), rejected

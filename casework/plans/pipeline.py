@@ -14,13 +14,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from casework import schemas
 from casework.config import RunConfig
 from casework.functions.dates import ts_literal
 from casework.functions.rules import SeverityRules
 from casework.operators import quality
-from casework.operators.constraints import CORE_RULES, check_constraints, enforce
+from casework.operators.constraints import CORE_RULES, EXT_RULES, check_constraints, enforce
 from casework.operators.joins import hot_keys
 from casework.plans import load, reports, transform, views
 from casework.sources.tables import RawTables
@@ -148,6 +149,7 @@ def core_load(spark: SparkSession, wh: Warehouse, customers_t: DataFrame, compla
     lk = core_lookups(severity_levels, complaint_types)
     for name, df in lk.items():
         if not wh.exists(name):
+            enforce(check_constraints(spark, {name: df}, CORE_RULES))
             wh.overwrite(name, df)
     sev_t, typ_t = wh.read("severity_levels"), wh.read("complaint_types")
     first = not wh.exists("customers")
@@ -182,6 +184,28 @@ def core_views(wh: Warehouse, resolution_records: DataFrame, cfg: RunConfig) ->
     return {"complaint_analytics": analytics, "complaint_summary": views.complaint_summary(analytics)}
 
 
+def core_reports(wh: Warehouse, resolution_records: DataFrame, cfg: RunConfig) -> dict[str, DataFrame]:
+    """The published reports of a stored core warehouse."""
+    v = core_views(wh, resolution_records, cfg)
+    analytics, summary = v["complaint_analytics"], v["complaint_summary"]
+    return {
+        "resolved_by_region_severity": reports.resolved_by_region_severity(analytics),
+        "top_types_by_customer_type": reports.top_types_by_customer_type(analytics),
+        "daily_trend": reports.daily_trend(summary, cfg),
+        "high_priority_backlog": reports.high_priority_backlog(analytics),
+        "data_freshness": reports.data_freshness(wh.read("complaints")),
+        "table_volumes": reports.table_volumes(wh.read("customers"), wh.read("complaints")),
+    }
+
+
+def core_transformed_schemas(raw: RawTables, cfg: RunConfig) -> dict[str, StructType]:
+    """Schemas of the two tables that the core transform writes."""
+    customers = transform.core_customers(raw.spark.createDataFrame([], schemas.CUSTOMER_RECORDS))
+    complaints = transform.core_complaints(raw.spark.createDataFrame([], schemas.COMPLAINT_RECORDS), customers,
+                                           SeverityRules.from_table(raw.severity_levels), cfg, extra=["created_at"])
+    return {"customers": customers.schema, "complaints": complaints.schema}
+
+
 def run_core(spark: SparkSession, source: str, work: str, cfg: RunConfig, start: str = "extract",
              stop: str = "load") -> DataFrame:
     """Run the core pipeline from ``start`` through ``stop`` (extract, transform or load).
@@ -230,19 +254,66 @@ def run_core(spark: SparkSession, source: str, work: str, cfg: RunConfig, start:
 
 def ext_load(spark: SparkSession, wh: Warehouse, plan: load.ExtLoad, lookups: dict[str, DataFrame],
              quarantine_path: str) -> dict:
-    """Reset the ext warehouse and load customers, complaints and derived resolutions."""
+    """Reset the ext warehouse and load customers, complaints and derived resolutions.
+
+    Each table's own rows are checked before they are written.
+    """
+    enforce(check_constraints(spark, lookups, EXT_RULES))
     wh.reset(lookups)
-    wh.append("customers", plan.customers)
-    wh.append("complaints", plan.complaints)
-    wh.append("complaint_resolutions", plan.resolutions)
+    for name, df in (("customers", plan.customers), ("complaints", plan.complaints),
+                     ("complaint_resolutions", plan.resolutions)):
+        rows = wh.conform(name, df)
+        parents = {n: wh.read(n) for n in ("customers", "complaints") if n != name}
+        enforce(check_constraints(spark, {name: rows}, EXT_RULES, parents))
+        wh.append(name, rows)
     plan.quarantine.write.mode("overwrite").parquet(quarantine_path)
+    set_aside = spark.read.parquet(quarantine_path)
     return {"customers": wh.read("customers").count(), "complaints": wh.read("complaints").count(),
             "resolutions": wh.read("complaint_resolutions").count(),
-            "unmatched_complaints": plan.unmatched_complaints.count()}
+            "unmatched_complaints": set_aside.where("reason = 'no_customer'").count()}
 
 
-def run_ext(spark: SparkSession, source: str, work: str, cfg: RunConfig, raise_on_failure: bool = True) -> DataFrame:
-    """Run the ext pipeline: transform (with quality report), then load.
+def ext_load_staged(spark: SparkSession, wh: Warehouse, transformed: str, raw: RawTables, work: str,
+                    cfg: RunConfig) -> tuple[int, int]:
+    """Load the ext warehouse from the tables that the ext transform wrote to ``transformed``.
+
+    Writes quarantine and statistics under ``work``; returns staged and loaded rows.
+    """
+    customers, complaints = (spark.read.parquet(f"{transformed}/{n}") for n in ("customers", "complaints"))
+    hot = hot_keys(complaints.select("customer_uuid"), "customer_uuid", cfg.skew_fraction)
+    counts = ext_load(spark, wh, load.plan_ext_load_of(customers, complaints, cfg, hot),
+                      core_lookups(raw.severity_levels, raw.complaint_types), f"{work}/quarantine")
+    matched = raw.resolution_records.join(wh.read("complaints").select("complaint_uuid"), "complaint_uuid", "left_semi")
+    reports.load_statistics_ext(wh.read("customers"), wh.read("complaints"), matched).write.mode("overwrite").parquet(
+        f"{work}/statistics")
+    return customers.count() + complaints.count(), counts["customers"] + counts["complaints"]
+
+
+def ext_views(wh: Warehouse, resolution_records: DataFrame, cfg: RunConfig) -> dict[str, DataFrame]:
+    return {"complaint_analytics_ext": views.complaint_analytics_ext(
+                wh.read("complaints"), wh.read("customers"), wh.read("severity_levels"), resolution_records, cfg),
+            "complaint_summary_ext": views.complaint_summary_ext(wh.read("complaints"), resolution_records)}
+
+
+def ext_reports(wh: Warehouse, resolution_records: DataFrame, cfg: RunConfig) -> dict[str, DataFrame]:
+    """The published reports of a stored ext warehouse."""
+    v = ext_views(wh, resolution_records, cfg)
+    analytics, summary = v["complaint_analytics_ext"], v["complaint_summary_ext"]
+    return {
+        "resolved_by_type": reports.resolved_by_type(analytics),
+        "satisfaction_by_region": reports.satisfaction_by_region(analytics),
+        "daily_trend_ext": reports.daily_trend_ext(summary, cfg),
+        "analytics_preview": reports.analytics_preview(analytics),
+        "summary_by_day": reports.summary_by_day(summary),
+        "severity_counts": reports.severity_counts(wh.read("complaints")),
+    }
+
+
+def run_ext(spark: SparkSession, source: str, work: str, cfg: RunConfig, raise_on_failure: bool = True,
+            start: str = "transform") -> DataFrame:
+    """Run the ext pipeline: transform (with quality report), then load what it wrote.
+
+    With ``start="load"`` the tables of an earlier transform in ``work`` are loaded.
 
     Every phase is audited; a failure is recorded and then raised.
     """
@@ -251,11 +322,9 @@ def run_ext(spark: SparkSession, source: str, work: str, cfg: RunConfig, raise_o
     raw = RawTables(spark, source)
     transformed = f"{work}/transformed"
     wh = Warehouse(spark, f"{work}/warehouse", EXT_TABLES)
-    state = {}
 
     def do_transform():
         sev = SeverityRules.from_table(raw.severity_levels)
-        state["sev"] = sev
         n_c = ext_transform_customers(raw, transformed, cfg)
         n_k = ext_transform_complaints(raw, transformed, sev, cfg)
         t_cust = spark.read.parquet(f"{transformed}/customers")
@@ -264,24 +333,12 @@ def run_ext(spark: SparkSession, source: str, work: str, cfg: RunConfig, raise_o
         return raw.customer_records.count() + raw.complaint_records.count(), n_c + n_k
 
     def do_load():
-        sev = state.get("sev") or SeverityRules.from_table(raw.severity_levels)
-        hot = hot_keys(raw.complaint_records.select("customer_uuid"), "customer_uuid", cfg.skew_fraction)
-        plan = load.plan_ext_load(raw, cfg, sev, hot)
-        counts = ext_load(spark, wh, plan, core_lookups(raw.severity_levels, raw.complaint_types),
-                          f"{work}/quarantine")
-        analytics = views.complaint_analytics_ext(wh.read("complaints"), wh.read("customers"),
-                                                  wh.read("severity_levels"), raw.resolution_records, cfg)
-        summary = views.complaint_summary_ext(wh.read("complaints"), raw.resolution_records)
-        views.register_views(spark, {"complaint_analytics_ext": analytics, "complaint_summary_ext": summary})
-        matched = raw.resolution_records.join(wh.read("complaints").select("complaint_uuid"), "complaint_uuid",
-                                              "left_semi")
-        reports.load_statistics_ext(wh.read("customers"), wh.read("complaints"), matched).write.mode(
-            "overwrite").parquet(f"{work}/statistics")
-        t_in = spark.read.parquet(f"{transformed}/customers").count() + spark.read.parquet(
-            f"{transformed}/complaints").count()
-        return t_in, counts["customers"] + counts["complaints"]
-
-    for phase, body in (("transform", do_transform), ("load", do_load)):
+        counts = ext_load_staged(spark, wh, transformed, raw, work, cfg)
+        views.register_views(spark, ext_views(wh, raw.resolution_records, cfg))
+        return counts
+
+    bodies = {"transform": do_transform, "load": do_load}
+    for phase, body in list(bodies.items())[list(bodies).index(start):]:
         try:
             run_phase(audit, run_id, phase, body)
         except PhaseFailed:

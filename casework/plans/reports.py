@@ -438,3 +438,33 @@ def channel_response_times(transformed_ext: DataFrame, resolution_records: DataF
         .select("channel", "month", "resolved", F.col("_q")[0].alias("p50_hours"), F.col("_q")[1].alias("p90_hours"))
         .orderBy(F.col("channel").asc_nulls_first(), "month")
     )
+
+
+def daily_backlog_flow(complaints: DataFrame, severity_levels: DataFrame, resolution_records: DataFrame,
+                       cfg: RunConfig) -> DataFrame:
+    """Complaints opened, closed and open at the end of each day, per severity.
+
+    A complaint closes with its earliest dated Resolved or Closed row, at the
+    earliest on the day it opens. If all such rows are undated, it isn't
+    counted. Days run from the first opening to the day before the run date.
+    """
+    closed = (resolution_records.where(F.col("resolution_status").isin(*FINISHED_STATUSES))
+              .groupBy("complaint_uuid").agg(F.to_date(F.min("resolution_date")).alias("closed_on"), F.lit(True).alias("finished")))
+    spans = (complaints.select("complaint_uuid", "severity_id", F.to_date("complaint_date").alias("opened_on"))
+             .join(closed, "complaint_uuid", "left").where("finished is null or closed_on is not null"))
+    one, none = F.lit(1).alias("opened"), F.lit(0).alias("opened")
+    events = F.array(F.struct(F.col("opened_on").alias("day"), one, F.lit(0).alias("closed")),
+                     F.struct(F.when(F.col("closed_on").isNotNull(), F.greatest("closed_on", "opened_on")).alias("day"),
+                              none, F.lit(1).alias("closed")))
+    flow = (spans.select("severity_id", F.inline(events)).where("day is not null")
+            .groupBy("severity_id", "day").agg(F.sum("opened").alias("opened"), F.sum("closed").alias("closed")))
+    # From here on there is at most one row per day and severity.
+    last = F.lit((cfg.as_of - timedelta(days=1)).date())
+    first_days = flow.where("opened > 0").groupBy("severity_id").agg(F.min("day").alias("first"))
+    days = (severity_levels.select("severity_id", "severity_name").join(first_days, "severity_id", "left")
+            .withColumn("first", F.min("first").over(Window.partitionBy())).where(F.col("first") <= last)
+            .select("severity_id", "severity_name", F.explode(F.sequence("first", last)).alias("day")))
+    so_far = Window.partitionBy("severity_id").orderBy("day")
+    return (days.join(flow, ["severity_id", "day"], "left").fillna(0, ["opened", "closed"])
+            .select("day", "severity_name", "opened", "closed", F.sum(F.col("opened") - F.col("closed")).over(so_far).alias("open_at_end"))
+            .orderBy("day", "severity_name"))

@@ -5,13 +5,14 @@ written as a set of documents, each holding at most ``chunk_rows`` records
 per array: records are grouped by a range of record_seq (unique, so a range
 of width ``chunk_rows`` can never hold more). Each document's metadata
 carries the batch totals and the offset of its first record, so reading
-restores every record's position in its batch. The same records can also be
+restores every record's position in its batch. A batch without records is one
+empty document. The same records can also be
 written as JSON Lines, one record per line, which splits freely.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,32 +33,40 @@ ENVELOPE = T.StructType([
 JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "false"}
 
 
+def _chunk(chunk_rows: int) -> Column:
+    return F.floor(F.col("record_seq") / F.lit(chunk_rows)).cast("long").alias("chunk")
+
+
 def _chunks(records: DataFrame, name: str, chunk_rows: int) -> DataFrame:
     rec = F.struct(*[F.col(c) for c in records.columns])
-    return (records.withColumn("chunk", F.floor(F.col("record_seq") / F.lit(chunk_rows)).cast("long"))
+    return (records.withColumn("chunk", _chunk(chunk_rows))
             .groupBy("batch_id", "chunk")
             .agg(F.sort_array(F.collect_list(rec)).alias(name)))
 
 
 def build_envelopes(customers: DataFrame, complaints: DataFrame, batches: DataFrame,
                     chunk_rows: int = 10_000) -> DataFrame:
-    """One row per (batch, chunk): the two record arrays and the metadata."""
-    cust = _chunks(customers.select(*schemas.CUSTOMER_RECORDS.fieldNames()), "customers", chunk_rows)
-    comp = _chunks(complaints.select(*schemas.COMPLAINT_RECORDS.fieldNames()), "complaints", chunk_rows)
-    docs = cust.join(comp, ["batch_id", "chunk"], "full").withColumns({
-        "customers": F.coalesce("customers", F.array().cast(T.ArrayType(schemas.CUSTOMER_RECORDS))),
-        "complaints": F.coalesce("complaints", F.array().cast(T.ArrayType(schemas.COMPLAINT_RECORDS))),
-    })
+    """One row per (batch, chunk) with records, or per empty batch: the two record arrays and the metadata."""
+    # Totals and offsets come from counts alone, so no task has to hold a whole batch.
+    counts = (
+        batches.select("batch_id", F.lit(0).cast("long").alias("chunk"), F.lit(0).alias("_nc"), F.lit(0).alias("_nk"))
+        .unionByName(customers.select("batch_id", _chunk(chunk_rows), F.lit(1).alias("_nc"), F.lit(0).alias("_nk")))
+        .unionByName(complaints.select("batch_id", _chunk(chunk_rows), F.lit(0).alias("_nc"), F.lit(1).alias("_nk")))
+        .groupBy("batch_id", "chunk").agg(F.sum("_nc").alias("_nc"), F.sum("_nk").alias("_nk")))
     w = Window.partitionBy("batch_id").orderBy("chunk")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    docs = docs.withColumns({
-        "_nc": F.size("customers").cast("long"), "_nk": F.size("complaints").cast("long"),
-    }).withColumns({
+    places = counts.withColumns({
         "customers_offset": F.coalesce(F.sum("_nc").over(before), F.lit(0)).cast("long"),
         "complaints_offset": F.coalesce(F.sum("_nk").over(before), F.lit(0)).cast("long"),
         "total_customers": F.sum("_nc").over(whole).cast("long"),
         "total_complaints": F.sum("_nk").over(whole).cast("long"),
+    }).where((F.col("_nc") + F.col("_nk") > 0) | (F.col("total_customers") + F.col("total_complaints") == 0))
+    cust = _chunks(customers.select(*schemas.CUSTOMER_RECORDS.fieldNames()), "customers", chunk_rows)
+    comp = _chunks(complaints.select(*schemas.COMPLAINT_RECORDS.fieldNames()), "complaints", chunk_rows)
+    docs = places.join(cust, ["batch_id", "chunk"], "left").join(comp, ["batch_id", "chunk"], "left").withColumns({
+        "customers": F.coalesce("customers", F.array().cast(T.ArrayType(schemas.CUSTOMER_RECORDS))),
+        "complaints": F.coalesce("complaints", F.array().cast(T.ArrayType(schemas.COMPLAINT_RECORDS))),
     })
     b = batches.select("batch_id", F.col("landed_at").alias("generated_at"),
                        F.col("generator_tag").alias("generator_version"))

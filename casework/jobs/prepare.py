@@ -10,7 +10,7 @@ from casework.functions import dates
 from casework.jobs.context import JobContext
 from casework.operators.joins import salted_join
 from casework.operators.prepare import complaint_complete, customer_complete, keep_first
-from casework.plans import pipeline, transform
+from casework.plans import pipeline, transform, type_recovery
 from casework.session import new_work_dir
 
 
@@ -81,3 +81,27 @@ def transform_complaints_ext(spark: SparkSession, source: str, cfg: RunConfig |
     target = target or new_work_dir(spark, "ext-transform")
     pipeline.ext_transform_complaints(ctx.raw, target, ctx.sev, ctx.cfg)
     return spark.read.parquet(f"{target}/complaints").select(*transform.EXT_COMPLAINT_COLUMNS)
+
+
+def recover_complaint_types(spark: SparkSession, source: str, cfg: RunConfig | None = None,
+                            target: str | None = None) -> DataFrame:
+    """A type for every transformed complaint: its own if it is a listed one, else one learned from text.
+
+    The model and the share of held-out complaints that it gets right are
+    saved in ``target``, for later batches.
+    """
+    ctx = JobContext(spark, source, cfg)
+    target = target or new_work_dir(spark, "complaint-types")
+    rows = type_recovery.with_known_type(ctx.core_complaints, ctx.raw.complaint_types, ctx.cfg.seed)
+    rows.select("record_seq", "complaint_text", "known_type", "held_out").write.parquet(f"{target}/complaints")
+    rows = spark.read.parquet(f"{target}/complaints")
+    known = rows.where("known_type is not null and not held_out")
+    if known.isEmpty():
+        raise ValueError("no complaint has a listed type to learn from")
+    model = type_recovery.learn(known)
+    model.write().save(f"{target}/model")
+    out = model.transform(rows).select("record_seq", "known_type", "predicted_type",
+                                       F.coalesce("known_type", "predicted_type").alias("recovered_type"), "held_out")
+    (out.where("held_out").agg(F.count("*").alias("held_out"), F.avg((F.col("known_type") == F.col("predicted_type")).cast("int")).alias("share_right"))
+     .write.parquet(f"{target}/accuracy"))
+    return out

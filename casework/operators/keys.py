@@ -53,14 +53,6 @@ def assign_dense_ids(df: DataFrame, order: str, id_col: str, start: int = 0,
     )
 
 
-def order_key(*parts: tuple[Column, int]) -> Column:
-    """Pack ordered integer parts into one long; each part gets ``bits`` bits."""
-    out = None
-    for col, bits in parts:
-        out = col.cast("long") if out is None else F.shiftleft(out, bits) + col.cast("long")
-    return out
-
-
 def assign_dense_ids_by(df: DataFrame, order: list[str], id_col: str, start: int = 0,
                         partitions: int | None = None) -> DataFrame:
     """Add ``id_col`` = start + rank of the row in the order of ``order``

@@ -96,3 +96,15 @@ def test_reports_store_no_texts(spark, small):
     loads = JobContext(spark, small, text=False)
     assert loads.core.complaints.where("complaint_text <> ''").count() == 0
     assert loads.ext.complaints.where("complaint_text <> ''").count() == 0
+
+
+def test_rows_of_an_uncommitted_step_stay_out(spark, small, work):
+    from casework.jobs import runs
+    from casework.plans.incremental import BatchStore
+    plain = runs.incremental_batch_load(spark, small, root=f"{work}/plain").collect()
+    # What a run leaves that stops between writing its rows and its commit.
+    first = BatchStore(spark, f"{work}/plain")
+    first.customers().write.partitionBy("step").parquet(f"{work}/again/customers")
+    again = runs.incremental_batch_load(spark, small, root=f"{work}/again")
+    assert sorted(again.collect()) == sorted(plain)
+    assert sorted(BatchStore(spark, f"{work}/again").customers().drop("step").collect()) == sorted(first.customers().drop("step").collect())

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casework.llm.tokens import encode
+from casework.session import shared_dir
 
 BUCKET = 1024
 
@@ -29,9 +30,11 @@ def suffix_sums(histogram: DataFrame) -> DataFrame:
     """For each length: totals, documents beyond it, tokens kept by a cut there, share that fits.
 
     Sums run inside buckets of lengths and over the buckets' totals, so that
-    no task has to hold all lengths.
+    no task has to hold all lengths. The histogram is used twice, so it is
+    written to the checkpoint folder once instead of encoding all texts again.
     """
-    h = histogram.withColumn("bucket", F.floor(F.col("n_tokens") / BUCKET)).withColumn("tokens", F.col("n_tokens") * F.col("documents"))
+    shared_dir(histogram.sparkSession)
+    h = histogram.checkpoint().withColumn("bucket", F.floor(F.col("n_tokens") / BUCKET)).withColumn("tokens", F.col("n_tokens") * F.col("documents"))
     later = Window.orderBy(F.desc("bucket")).rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     buckets = h.groupBy("bucket").agg(F.sum("documents").alias("d"), F.sum("tokens").alias("t"))

@@ -6,16 +6,17 @@ ordering by ranges; neighbours on a curve are mostly neighbours in space, so a
 query meets the vectors of its own key window and of the two beside it. The
 windows of all orderings are merged and ranked by the exact cosine.
 
-Every window holds the same number of vectors, so the work grows with the
-number of queries, not with its square. Recall depends on how much of the data
-the windows cover and on its true dimension; ``tests`` measure it against brute
-force. Vectors that are null, zero, or hold null or non-finite components take
+Recall depends on how much of the data the windows cover and on its true
+dimension. Windows get wider and orderings more with the number of different
+vectors, so that even data spread evenly over 64 dimensions keeps a recall of
+more than 0.9; ``tests`` measure it against brute force. Vectors that are null, zero, or hold null or non-finite components take
 no part. Equal vectors are one point that keeps its smallest ids, enough to
 answer any query.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,10 +26,18 @@ from pyspark.sql import functions as F
 
 from casework.session import shared_dir
 
-ORDERINGS = 8
 DIMENSIONS = 5
 BITS = 12
+# Enough for so many points; more of them need more of both.
+ORDERINGS = 8
 WINDOW_ROWS = 4096
+POINTS = 50_000
+
+
+def breadth(points: int) -> tuple[int, int]:
+    """Number of orderings and rows of a window that keep recall high among so many points."""
+    growth = max(1.0, points / POINTS)
+    return math.ceil(ORDERINGS * growth ** 0.3), math.ceil(WINDOW_ROWS * growth ** 0.5)
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -55,6 +64,13 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
     return key
 
 
+def curve_places(unit: np.ndarray, seed: int) -> np.ndarray:
+    """Place of each unit vector on the curve of one ordering."""
+    draw = np.random.RandomState(seed)
+    spots = unit @ draw.standard_normal((unit.shape[1], DIMENSIONS)) + draw.uniform(0, 2, DIMENSIONS)
+    return hilbert_keys(np.clip((spots + 5) / 12, 0, 1 - 1e-9) * (1 << BITS), BITS)
+
+
 def _matrix(column: pa.Array) -> np.ndarray:
     """Vectors of one length as a matrix of doubles."""
     values = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
@@ -72,11 +88,8 @@ def _order(batches: Iterator[pa.RecordBatch], orderings: int, seed: int) -> Iter
                 unit = _matrix(part.column("vector"))
                 unit /= np.linalg.norm(unit, axis=1, keepdims=True)
                 for n in range(orderings):
-                    draw = np.random.RandomState(seed + n)
-                    spots = unit @ draw.standard_normal((size, DIMENSIONS)) + draw.uniform(0, 2, DIMENSIONS)
-                    cells = np.clip((spots + 5) / 12, 0, 1 - 1e-9) * (1 << BITS)
                     curve = pa.array(np.full(part.num_rows, n, dtype=np.int32))
-                    yield pa.RecordBatch.from_arrays([curve, pa.array(hilbert_keys(cells, BITS)), *part.columns], ["ordering", "place", *part.schema.names])
+                    yield pa.RecordBatch.from_arrays([curve, pa.array(curve_places(unit, seed + n)), *part.columns], ["ordering", "place", *part.schema.names])
 
 
 def _nearest(table: pa.Table, k: int) -> pa.Table:
@@ -94,10 +107,11 @@ def _nearest(table: pa.Table, k: int) -> pa.Table:
         least = np.array([i[0] for i in ids])
         names = queries.column("point").to_pylist()
         vectors = _matrix(queries.column("vector").combine_chunks())
-        for start in range(0, len(names), 256):
-            some = vectors[start:start + 256]
+        step = max(1, (1 << 20) // len(norms))
+        for start in range(0, len(names), step):
+            some = vectors[start:start + step]
             rough = some @ matrix.T / norms
-            for name, vector, r in zip(names[start:start + 256], some, rough, strict=True):
+            for name, vector, r in zip(names[start:start + step], some, rough, strict=True):
                 cut = np.partition(r, -k)[-k] - 1e-9 * np.linalg.norm(vector) if len(r) > k else -np.inf
                 near = np.flatnonzero(r >= cut)
                 score = (matrix[near] * vector).sum(axis=1) / (norms[near] * np.linalg.norm(vector))
@@ -107,16 +121,21 @@ def _nearest(table: pa.Table, k: int) -> pa.Table:
     return pa.table({"point": pa.array(point, pa.int64()), "id": pa.array(ident, pa.int64()), "score": pa.array(score, pa.float64())})
 
 
-def nearest(vectors: DataFrame, is_query: F.Column, k: int = 5, id_col: str = "vec_id", vector_col: str = "embedding", orderings: int = ORDERINGS, window_rows: int = WINDOW_ROWS, seed: int = 1) -> DataFrame:
+def nearest(vectors: DataFrame, is_query: F.Column, k: int = 5, id_col: str = "vec_id", vector_col: str = "embedding", orderings: int | None = None, window_rows: int | None = None, seed: int = 1) -> DataFrame:
     """(query_id, rank, id, score): the ``k`` nearest other rows found for each query row.
 
     Ties go to the smaller id. Rows that share an id are one row to each other.
+    ``orderings`` and ``window_rows`` follow from the number of different vectors
+    unless given.
     """
     shared_dir(vectors.sparkSession)
     v = F.col("vector")
     number = F.expr("forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('infinity')) and exists(vector, x -> x <> 0)")
     rows = (vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"), is_query.alias("asks"))
             .where(F.col("id").isNotNull() & v.isNotNull()).where(number).withColumn("point", F.xxhash64("vector")))
+    if orderings is None or window_rows is None:
+        enough = breadth(rows.select("point").distinct().count())
+        orderings, window_rows = orderings or enough[0], window_rows or enough[1]
     few = rows.withColumn("n", F.row_number().over(Window.partitionBy("point").orderBy("id"))).where(F.col("n") <= k + 1)
     points = few.groupBy("point").agg(F.first("vector").alias("vector"), F.sort_array(F.collect_set("id")).alias("ids"))
     asking = rows.where("asks").select("point").distinct().withColumn("asks", F.lit(True))

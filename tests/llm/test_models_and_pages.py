@@ -56,6 +56,23 @@ def test_neighbours_against_all_pairs(spark):
     assert {r.query_id for r in got} == set(range(0, 1500, 50))
 
 
+def test_windows_grow_with_the_number_of_vectors():
+    size = 300_000
+    unit = np.random.default_rng(4).standard_normal((size, 64), dtype=np.float32)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    asks = np.arange(0, size, size // 100)
+    scores = unit[asks] @ unit.T
+    scores[np.arange(len(asks)), asks] = -2
+    best = np.argpartition(-scores, 5, axis=1)[:, :5]
+    orderings, window_rows = neighbours.breadth(size)
+    met = np.zeros(best.shape, dtype=bool)
+    for n in range(orderings):
+        window = np.empty(size, dtype=np.int64)
+        window[np.argsort(neighbours.curve_places(unit, 1 + n), kind="stable")] = np.arange(size) // window_rows
+        met |= abs(window[best] - window[asks][:, None]) <= 1
+    assert met.mean() >= 0.9
+
+
 def test_conversations_are_read_back(spark):
     # Made-up turns: shared beginnings, control strings, a repeated row and nulls.
     rows = [(c, t, ("user", "assistant")[t % 2], f"turn {t}" if t < c % 4 else f"own {c} {t}") for c in range(40) for t in range(4)]

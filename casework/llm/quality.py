@@ -7,8 +7,9 @@ curve, fitted on labelled texts that are in neither dictionary, turns the
 difference into a probability.
 
 The model is fitted on a bounded sample: at most ``rows`` texts of each label,
-and of each text one block at a place given by its hash. Scoring takes every
-text whole. An empty or null text has no difference and gets the score of an
+and of each text one block at a place given by its hash. The curve weighs the
+labels by how many different texts have them, so the size of the sample does not
+shift the scores. Scoring takes every text whole. An empty or null text has no difference and gets the score of an
 undecided text. Labels other than 0 and 1 are left out of the fit; if one
 label is missing, every score is the share of good texts.
 """
@@ -60,13 +61,13 @@ def difference(text: bytes, good: zstandard.ZstdCompressor, bad: zstandard.ZstdC
     return (b - a) / (a + b) if a + b else 0.0
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and level of the logistic curve through (x, y), by Newton's method with a slight pull to zero."""
+def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
+    """Slope and level of the logistic curve through weighted points (x, y), by Newton's method with a slight pull to zero."""
     scale = max(float(np.abs(x).max(initial=0.0)), 1e-9)
     z, w = np.stack([x / scale, np.ones(len(x))], axis=1), np.zeros(2)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(z @ w, -30, 30)))
-        step = np.linalg.solve((z * (p * (1 - p))[:, None]).T @ z + 1e-3 * np.eye(2), z.T @ (y - p) - 1e-3 * w)
+        step = np.linalg.solve((z * (weight * p * (1 - p))[:, None]).T @ z + 1e-3 * np.eye(2), z.T @ (weight * (y - p)) - 1e-3 * w)
         w = w + step
         if np.abs(step).max() < 1e-8:
             break
@@ -78,20 +79,20 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "quality
     size = F.length(text_col)
     place = F.pmod(F.xxhash64(text_col, F.lit(1)), F.greatest(size - BLOCK, F.lit(0)) + 1).cast("int") + 1
     blocks = labelled.where(size > 0).select(F.substring(F.col(text_col), place, F.lit(BLOCK)).alias("block"), F.col(label_col).cast("int").alias("label"), F.xxhash64(text_col).alias("draw"))
+    counts = {0: 0, 1: 0} | {r.label: r.n for r in blocks.where("label in (0, 1)").groupBy("label").agg(F.count_distinct("draw").alias("n")).collect()}
     texts: dict[int, list[bytes]] = {}
     for label in (0, 1):
         drawn = blocks.where(F.col("label") == label).orderBy("draw", "block").limit(rows).select("block").collect()
         texts[label] = [r.block.encode() for r in drawn]
-    share = (len(texts[1]) + 1) / (len(texts[0]) + len(texts[1]) + 2)
+    share = (counts[1] + 1) / (counts[0] + counts[1] + 2)
     if min(map(len, texts.values())) < 20:
         return QualityModel(b"", b"", 0.0, float(np.log(share / (1 - share))))
     # Every third text is kept for the curve.
     built = {label: dictionary([t for i, t in enumerate(ts) if i % 3]) for label, ts in texts.items()}
     model = QualityModel(built[1], built[0], 0.0, 0.0)
     good, bad = model.compressors()
-    points = [(difference(t, good, bad), label) for label, ts in texts.items() for t in ts[::3]]
-    x, y = np.array(points).T
-    return QualityModel(model.good, model.bad, *fit_logistic(x, y))
+    points = [(difference(t, good, bad), label, counts[label] / len(ts)) for label, ts in texts.items() for t in ts[::3]]
+    return QualityModel(model.good, model.bad, *fit_logistic(*np.array(points).T))
 
 
 def dictionary(texts: list[bytes]) -> bytes:

@@ -26,6 +26,13 @@ def test_quality_without_examples(spark):
     assert {round(r.score, 6) for r in quality.score(docs, model).collect()} == {round(2 / 3, 6)}
 
 
+def test_quality_keeps_the_ratio_of_labels_in_a_small_sample(spark, data_dir):
+    folder = str(data_dir / "sf0.1")
+    labelled = queries.table(spark, folder, "documents").select("doc_id", "text").join(queries.table(spark, folder, "labels").select("doc_id", "quality"), "doc_id")
+    # Six of seven labels are good; a sample of 300 of each must not hide that.
+    assert quality.train(labelled, rows=300).probability(np.zeros(1))[0] > 0.5
+
+
 def test_main_text(spark):
     page = """<!DOCTYPE html><title>x</title><body><div id=wrap><header><h1>Site</h1></header><nav><a href=/>Home</a></nav>
     <div class="cookie-notice">We use cookies</div><script>var a = "</p>";</script><article class="post"><h1>Title &amp; more</h1>

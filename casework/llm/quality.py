@@ -6,8 +6,8 @@ two sizes, divided by their sum, tells which kind it resembles. A logistic
 curve, fitted on labelled texts that are in neither dictionary, turns the
 difference into a probability.
 
-The model is fitted on a bounded sample: at most ``rows`` texts of each label,
-and of each text one block at a place given by its hash. The curve weighs the
+The model is fitted on a bounded sample: at most ``rows`` different texts of each
+label, and of each text one block at a place given by its hash. The curve weighs the
 labels by how many different texts have them, so the size of the sample does not
 shift the scores. Scoring takes every text whole. An empty or null text has no difference and gets the score of an
 undecided text. Labels other than 0 and 1 are left out of the fit; if one
@@ -82,8 +82,10 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "quality
     counts = {0: 0, 1: 0} | {r.label: r.n for r in blocks.where("label in (0, 1)").groupBy("label").agg(F.count_distinct("draw").alias("n")).collect()}
     texts: dict[int, list[bytes]] = {}
     for label in (0, 1):
-        drawn = blocks.where(F.col("label") == label).orderBy("draw", "block").limit(rows).select("block").collect()
-        texts[label] = [r.block.encode() for r in drawn]
+        own = blocks.where(F.col("label") == label)
+        draws = own.select("draw").distinct().orderBy("draw").limit(rows).collect()
+        drawn = own.where(F.col("draw") <= draws[-1].draw).groupBy("draw").agg(F.min("block").alias("block")).collect() if draws else []
+        texts[label] = [r.block.encode() for r in sorted(drawn)]
     share = (counts[1] + 1) / (counts[0] + counts[1] + 2)
     if min(map(len, texts.values())) < 20:
         return QualityModel(b"", b"", 0.0, float(np.log(share / (1 - share))))

@@ -33,6 +33,13 @@ def test_quality_keeps_the_ratio_of_labels_in_a_small_sample(spark, data_dir):
     assert quality.train(labelled, rows=300).probability(np.zeros(1))[0] > 0.5
 
 
+def test_quality_ignores_copies(spark):
+    # Made-up texts.
+    rows = [(f"{('neat', 'spam')[i % 2]} words of text {i} and {i * i}", 1 - i % 2) for i in range(200)]
+    once, often = (spark.createDataFrame(x, "text string, quality int") for x in (rows, rows + rows[:2] * 300))
+    assert quality.train(once, rows=80) == quality.train(often, rows=80)
+
+
 def test_main_text(spark):
     page = """<!DOCTYPE html><title>x</title><body><div id=wrap><header><h1>Site</h1></header><nav><a href=/>Home</a></nav>
     <div class="cookie-notice">We use cookies</div><script>var a = "</p>";</script><article class="post"><h1>Title &amp; more</h1>

@@ -5,9 +5,9 @@ and only what is left after both steps is hashed in full. The keys that occur
 more than once reach the full hash as a filter of fixed size, so no text is
 shuffled to find them.
 
-Null texts count as empty. Of equal texts the row with the largest id stays.
-Rows that share text and id are kept or dropped together; a row without id
-stays only if none of its copies has one. Other columns pass unchanged; the
+Null texts count as empty. Of equal texts the row with the largest id stays; a
+row without id stays only if none of its copies has one. Marks go by id, so rows
+that share text and id are marked alike; dropping leaves one of them. Other columns pass unchanged; the
 result's own columns replace those of the same names.
 """
 
@@ -55,5 +55,8 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that stay."""
-    return mark_copies(docs, id_col, text_col).where("kept").select(*docs.columns)
+    """One row of ``docs`` for each different text."""
+    kept = mark_copies(docs, id_col, text_col).where("kept")
+    # Only texts that have copies are grouped again.
+    copied = kept.where("group_size > 1").withColumn("_text", F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256)).dropDuplicates(["_text"])
+    return kept.where("group_size = 1").select(*docs.columns).unionByName(copied.select(*docs.columns))

@@ -51,7 +51,7 @@ def test_exact_copies(docs, texts):
 
 def test_exact_copies_without_ids(spark):
     rows = spark.createDataFrame([(None, "a"), (None, "a"), (1, "b"), (None, "b"), (2, "c"), (2, "c")], "doc_id bigint, text string")
-    assert sorted((r.text, r.doc_id is None) for r in drop_copies(rows).collect()) == [("a", True), ("a", True), ("b", False), ("c", False), ("c", False)]
+    assert sorted((r.text, r.doc_id is None) for r in drop_copies(rows).collect()) == [("a", True), ("b", False), ("c", False)]
 
 
 @pytest.mark.parametrize(("length", "percent"), [(3, 90), (5, 80), (1, 50)])

@@ -2,7 +2,8 @@
 
 A page is read into a tree of elements. Menus, headers, footers, sidebars,
 notices, adverts, forms, comments of readers, scripts and styles are known by
-their element or by the words of their class, id or role, and left out. Every
+their element or by the words of their class, id or role, and left out, unless
+such a form or named element is wrapped around the page's own text. Every
 remaining element has a density: characters outside links for each element
 outside links. The element whose children's densities add up to the most holds
 the text; its parents below the body are taken in as long as they are as dense
@@ -30,7 +31,7 @@ LABELS = re.compile(r"""(?:^|\s)(class|id|role|hidden|style|aria-hidden)(?:\s*=\
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 RAW = set("script style noscript template textarea title iframe xmp".split())
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
-LEFT_OUT = set("nav header footer aside form button select dialog menu svg canvas object head".split())
+LEFT_OUT = set("nav header footer aside button select dialog menu svg canvas object head".split())
 # Elements that end an open one of the same kind, or a paragraph, by starting.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 HOLDERS = set("ul ol dl table article section div body html blockquote main tbody thead tfoot tr".split())
@@ -39,11 +40,15 @@ BOILERPLATE = re.compile(
     r"cookies?|consent|gdpr|notices?|alert|popup|modal|overlay|newsletter|subscribe|signup|login|search|comments?|disqus|replies|respond|share|sharing|social|related|recommended|pagination|pager|"
     r"complementary|contentinfo|dialog)(?:$|[\s_-])", re.I)
 
+READERS = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies|respond)(?:$|[\s_-])", re.I)
+# Why an element is left out: what it is, its name, or that readers wrote it.
+ALWAYS, NAMED, BY_READERS = 1, 2, 3
+
 
 class Node:
     __slots__ = ("chars", "inside", "link_chars", "link_tags", "out", "parent", "tag", "tags")
 
-    def __init__(self, tag: str, parent: Node | None, out: bool):
+    def __init__(self, tag: str, parent: Node | None, out: int):
         self.tag, self.parent, self.out = tag, parent, out
         self.chars = self.link_chars = self.link_tags = 0
         self.tags = 1
@@ -53,25 +58,28 @@ class Node:
         return (self.chars - self.link_chars) / max(1, self.tags - self.link_tags)
 
 
-def left_out(tag: str, attributes: str) -> bool:
-    """Whether an element is no part of any main text."""
+def left_out(tag: str, attributes: str) -> int:
+    """Why an element is no part of the main text, or 0."""
     if tag in LEFT_OUT:
-        return True
+        return ALWAYS
+    why = NAMED if tag == "form" else 0
     for name, value in LABELS.findall(attributes) if attributes.strip() else ():
         name, value = name.lower(), value.strip("\"'")
         if name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and re.search(r"display\s*:\s*none", value):
-            return True
+            return ALWAYS
         if name in ("class", "id", "role") and tag not in ("body", "html", "article", "main") and BOILERPLATE.search(value):
-            return True
-    return False
+            why = max(why, BY_READERS if READERS.search(value) else NAMED)
+    return why
 
 
 def parse(html: str) -> Node:
     """The tree of a page's elements and texts."""
-    root = here = Node("html", None, False)
+    root = here = Node("html", None, 0)
     at = 0
     while m := MARKUP.search(html, at):
         if m.start() > at:
+            if here.tag == "head" and html[at:m.start()].strip():
+                here = here.parent
             here.inside.append(unescape(html[at:m.start()]))
         at = m.end()
         if not m[2]:
@@ -92,8 +100,10 @@ def parse(html: str) -> Node:
             if tag in ("br", "hr"):
                 here.inside.append(" ")
             continue
+        if here.tag == "head":
+            here = here.parent  # its end may be omitted
         if tag in ("html", "body"):
-            here.out |= left_out("body", m[3])
+            here.out = here.out or left_out("body", m[3])
             continue
         if tag not in INLINE:
             ends, node = SIBLINGS.get(tag, {"p"}), here
@@ -106,10 +116,46 @@ def parse(html: str) -> Node:
         if not m[3].endswith("/") or tag in HOLDERS or tag == "p":
             here = node
     if at < len(html):
+        if here.tag == "head":
+            here = here.parent
         here.inside.append(unescape(html[at:]))
     return root
 
 
+def open_wrappers(root: Node) -> None:
+    """Takes in the named elements and forms around the page's article or most of its text.
+
+    Text outside links counts. Most of it decides only if there is no article or it has less than a tenth.
+    """
+    order = [root]
+    for node in order:
+        order.extend(x for x in node.inside if isinstance(x, Node) and x.out != ALWAYS)
+    if not any(n.out for n in order):
+        return
+    for node in order:
+        if node.tag in ("h1", "main"):  # no part of what readers write
+            up = node
+            while up := up.parent:
+                up.out = NAMED if up.out == BY_READERS else up.out
+    size = {}
+    for node in reversed(order):
+        inner = sum(size[id(x)] for x in node.inside if isinstance(x, Node) and x.out not in (ALWAYS, BY_READERS))
+        size[id(node)] = 0 if node.tag == "a" else inner + sum(len("".join(x.split())) for x in node.inside if isinstance(x, str))
+    total, own, todo = size[id(root)], [], [root]
+    for node in todo:
+        own += [node] if node.tag in ("article", "main") else []
+        todo.extend(x for x in node.inside if isinstance(x, Node) and x.out not in (ALWAYS, BY_READERS))
+    article = max(own, key=lambda n: (n.tag == "main" and size[id(n)] > 0, size[id(n)]), default=None)
+    if article and size[id(article)]:
+        up = article
+        while up := up.parent:
+            up.out = 0
+    if not article or 10 * size[id(article)] < total:
+        for node in todo:
+            if node.out == NAMED and 2 * size[id(node)] > total:
+                node.out = 0
+
+
 def walk(root: Node) -> list[Node]:
     """The kept elements, parents first."""
     order = [root]
@@ -123,6 +169,7 @@ def main_text(html: str | None) -> str:
     if not html:
         return ""
     root = parse(html)
+    open_wrappers(root)
     order = walk(root)
     for node in reversed(order):
         node.chars += sum(len("".join(x.split())) for x in node.inside if isinstance(x, str))

@@ -51,6 +51,18 @@ def test_main_text(spark):
     assert [r.text for r in extract(rows).orderBy("page_id").collect()] == ["", "", "<", "Title & more First linked text Second"]
 
 
+def test_main_text_inside_wrappers():
+    # Made-up pages.
+    text = "<h1>Title</h1><p>The first paragraph of the text.<p>The second one, a little longer."
+    words = "Title The first paragraph of the text. The second one, a little longer."
+    for page in (f"<html><head><title>x</title><meta charset=utf-8><body>{text}", f"<head><title>x</title><div>{text}</div>", f"<form id=all><nav>menu</nav><div>{text}</div></form>",
+                 f"<div class='page has-sidebar'><div class=sidebar>side</div><article>{text}</article></div>", f"<div class='with-banner'><div>{text}</div></div><div class=footer>f</div>",
+                 f"<div class='page with-comments'><article>{text}</article><div id=comments><article>{'Great. ' * 50}</article></div></div>",
+                 f"<article>{text}</article><div class=cookie-consent><p>{'We use cookies. ' * 20}</div>"):
+        assert main_text(page) == words
+    assert main_text("<head><title>x</title>plain text") == "plain text"
+
+
 def test_neighbours_against_all_pairs(spark):
     draw = np.random.RandomState(2)
     points = draw.standard_normal((1500, 16)).round(3)

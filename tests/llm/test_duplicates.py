@@ -54,6 +54,17 @@ def test_exact_copies_without_ids(spark):
     assert sorted((r.text, r.doc_id is None) for r in drop_copies(rows).collect()) == [("a", True), ("b", False), ("c", False)]
 
 
+def test_near_copies_without_ids_or_with_equal_ones(spark):
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    # Made-up texts.
+    long = " ".join(f"w{i}" for i in range(100))
+    rows = [(None, "a text of its own"), (None, "another text of its own"), (None, None), (None, f"{long} x"), (None, f"{long} y"), (3, f"v {long}"), (4, long), (5, "one"), (5, "two"), (5, f"{long} z")]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "")
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [*rows[:3], rows[5], *rows[7:9]]))
+    unnamed = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows[3:5], "doc_id bigint, text string"), "")
+    assert unnamed.count() == 1
+
+
 @pytest.mark.parametrize(("length", "percent"), [(3, 90), (5, 80), (1, 50)])
 def test_near_copies(docs, texts, length, percent):
     sets = {}

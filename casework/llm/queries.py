@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import casework
-from casework.llm import bpe, chat, exact_duplicates, main_text, near_duplicates, neighbours, packing, quality, repeated_passages, token_counts, tokens
+from casework.llm import (bpe, chat, decontamination, exact_duplicates, importance, main_text, near_duplicates, neighbours, packing, quality,
+                          repeated_passages, token_counts, tokens, whitening)
+from casework.session import shared_dir
 
 SEQUENCE_TOKENS = 2048
 
@@ -95,3 +97,30 @@ def conversation_digests(rows: DataFrame) -> DataFrame:
     listed = F.array_join(F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))), "")
     return turns.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(listed, 256).alias("turns_sha256"), F.length("loss_text").cast("long").alias("loss_chars"),
                         F.sha2("loss_text", 256).alias("loss_sha256"), F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def towards_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words resemble those of the benchmark."""
+    return importance.resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"), percent=10, min_words=20, seed=2024)
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Which benchmark items each document gives away, and how many of its words they cover."""
+    found = decontamination.find_items(table(spark, folder, "documents"), table(spark, folder, "benchmark"), window=10)
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str, components: int = 4) -> DataFrame:
+    """The leading uncorrelated components of every embedding, in steps of 1/256 and fitted on different vectors."""
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 256))
+    rows = whitening.usable(table(spark, folder, "embeddings"), "embedding").select("vec_id", steps.alias("x"))
+    shared_dir(spark)
+    distinct = rows.select("x").distinct().checkpoint()
+    model = whitening.fit(distinct, "x", components)
+    apart = F.zip_with("x", F.array(*(F.lit(int(s)) for s in model.total)).cast("array<bigint>"), lambda x, s: F.try_subtract(F.try_multiply(F.lit(model.n), x), s))
+    far = F.aggregate(apart, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    share = F.array(*(F.lit(float(e)) for e in model.explained())).cast("array<double>")
+    white = whitening.whiten(rows.withColumn("deviation", far), model, "x")
+    return white.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(share, F.col("place")).alias("explained"), F.lit(whitening.identity_error(distinct, model, "x")).alias("identity_error"))

@@ -41,17 +41,20 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     place = F.pmod("_start", F.lit(REPEATED_BITS))
     rows = (rows.withColumn("_bucket", F.floor(place / 32768) + 1)
             .join(F.broadcast(bits.withColumnRenamed("bucket", "_bucket").withColumnRenamed("bitmap", "_bitmap")), "_bucket", "left")
-            .withColumn("_full", F.when(_is_set(F.col("_bitmap"), place % 32768), F.sha2(text, 256))
-                        .otherwise(F.concat(F.lit("single "), F.col("_start").cast("string"))))
-            .drop("_bucket", "_bitmap", "_start"))
-    groups = (rows.groupBy("_length", "_full").agg(F.max(id_col).alias("keep_id"), F.count("*").alias("group_size"))
-              .where("group_size > 1").select(F.col("_full").alias("_same"), "keep_id", "group_size"))
-    # Joined on one key only, so that the rows of a very large group can be split over tasks.
-    marked = rows.join(groups, F.col("_full") == F.col("_same"), "left")
-    return (marked.withColumn("keep_id", F.when(F.col("_same").isNull(), F.col(id_col)).otherwise(F.col("keep_id")))
-            .withColumn("group_size", F.coalesce("group_size", F.lit(1).cast("long")))
-            .withColumn("kept", F.col(id_col).eqNullSafe(F.col("keep_id")))
-            .drop("_length", "_full", "_same"))
+            .withColumn("_repeats", _is_set(F.col("_bitmap"), place % 32768))
+            .drop("_bucket", "_bitmap", "_start", "_length"))
+    # Rows whose beginning occurs once have no copies and pass by the join.
+    single = rows.where(~F.col("_repeats")).withColumns({"keep_id": F.col(id_col), "group_size": F.lit(1).cast("long"), "kept": F.lit(True)}).drop("_repeats")
+    hashed = rows.where("_repeats").withColumn("_full", F.sha2(text, 256)).drop("_repeats")
+    groups = (hashed.groupBy("_full").agg(F.max(id_col).alias("keep_id"), F.count("*").alias("group_size"))
+              .where("group_size > 1").withColumnRenamed("_full", "_same"))
+    # A left join, so that the rows of a very large group can be split over tasks.
+    marked = hashed.join(groups, F.col("_full") == F.col("_same"), "left")
+    marked = (marked.withColumn("keep_id", F.when(F.col("_same").isNull(), F.col(id_col)).otherwise(F.col("keep_id")))
+              .withColumn("group_size", F.coalesce("group_size", F.lit(1).cast("long")))
+              .withColumn("kept", F.col(id_col).eqNullSafe(F.col("keep_id")))
+              .drop("_full", "_same"))
+    return single.unionByName(marked)
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

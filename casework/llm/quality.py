@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from casework.session import shared_dir
+
 BLOCK = 4096
 SAMPLE_ROWS = 3000
 DICTIONARY_BYTES = 112_640
@@ -74,18 +76,22 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[floa
     return float(w[0] / scale), float(w[1])
 
 
-def train(labelled: DataFrame, text_col: str = "text", label_col: str = "quality", rows: int = SAMPLE_ROWS) -> QualityModel:
-    """Fits a model on (text, label) rows."""
+def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", rows: int = SAMPLE_ROWS) -> QualityModel:
+    """Fits a model on the documents that ``labels`` marks with 0 or 1.
+
+    Texts are joined with their labels, counted and drawn as hashes; only the drawn ones are read.
+    """
+    shared_dir(docs.sparkSession)
     size = F.length(text_col)
+    hashed = docs.where(size > 0).withColumn("draw", F.xxhash64(text_col))
+    marked = hashed.select(id_col, "draw").join(labels.select(id_col, F.col(label_col).cast("int").alias("label")).where("label in (0, 1)"), id_col).select("label", "draw").distinct().checkpoint()
+    counts = {0: 0, 1: 0} | {r["label"]: r["count"] for r in marked.groupBy("label").count().collect()}
+    draws = {label: [r.draw for r in marked.where(F.col("label") == label).select("draw").orderBy("draw").limit(rows).collect()] for label in (0, 1)}
     place = F.pmod(F.xxhash64(text_col, F.lit(1)), F.greatest(size - BLOCK, F.lit(0)) + 1).cast("int") + 1
-    blocks = labelled.where(size > 0).select(F.substring(F.col(text_col), place, F.lit(BLOCK)).alias("block"), F.col(label_col).cast("int").alias("label"), F.xxhash64(text_col).alias("draw"))
-    counts = {0: 0, 1: 0} | {r.label: r.n for r in blocks.where("label in (0, 1)").groupBy("label").agg(F.count_distinct("draw").alias("n")).collect()}
-    texts: dict[int, list[bytes]] = {}
-    for label in (0, 1):
-        own = blocks.where(F.col("label") == label)
-        draws = own.select("draw").distinct().orderBy("draw").limit(rows).collect()
-        drawn = own.where(F.col("draw") <= draws[-1].draw).groupBy("draw").agg(F.min("block").alias("block")).collect() if draws else []
-        texts[label] = [r.block.encode() for r in sorted(drawn)]
+    drawn = docs.sparkSession.createDataFrame([(d,) for d in {*draws[0], *draws[1]}], "draw long")
+    blocks = hashed.join(F.broadcast(drawn), "draw").groupBy("draw").agg(F.min(F.substring(F.col(text_col), place, F.lit(BLOCK))).alias("block")).collect()
+    found = {r.draw: r.block.encode() for r in blocks}
+    texts = {label: [found[d] for d in ds] for label, ds in draws.items()}
     share = (counts[1] + 1) / (counts[0] + counts[1] + 2)
     if min(map(len, texts.values())) < 20:
         return QualityModel(b"", b"", 0.0, float(np.log(share / (1 - share))))

@@ -40,8 +40,7 @@ def held_out(id_col: str = "doc_id") -> F.Column:
 
 def quality_model(spark: SparkSession, folder: str) -> quality.QualityModel:
     """A model fitted on the labelled documents that aren't held out."""
-    labels = table(spark, folder, "labels").where(~held_out()).where("quality is not null").select("doc_id", "quality")
-    return quality.train(table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    return quality.train(table(spark, folder, "documents"), table(spark, folder, "labels").where(~held_out()))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

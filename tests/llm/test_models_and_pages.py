@@ -22,22 +22,22 @@ def test_quality_on_held_out_documents(spark, data_dir):
 
 def test_quality_without_examples(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "some text")], "doc_id int, text string")
-    model = quality.train(docs.withColumn("quality", F.lit(1)))
+    model = quality.train(docs, docs.select("doc_id", F.lit(1).alias("quality")))
     assert {round(r.score, 6) for r in quality.score(docs, model).collect()} == {round(2 / 3, 6)}
 
 
 def test_quality_keeps_the_ratio_of_labels_in_a_small_sample(spark, data_dir):
     folder = str(data_dir / "sf0.1")
-    labelled = queries.table(spark, folder, "documents").select("doc_id", "text").join(queries.table(spark, folder, "labels").select("doc_id", "quality"), "doc_id")
+    docs, labels = (queries.table(spark, folder, n) for n in ("documents", "labels"))
     # Six of seven labels are good; a sample of 300 of each must not hide that.
-    assert quality.train(labelled, rows=300).probability(np.zeros(1))[0] > 0.5
+    assert quality.train(docs, labels, rows=300).probability(np.zeros(1))[0] > 0.5
 
 
 def test_quality_ignores_copies(spark):
     # Made-up texts.
     rows = [(f"{('neat', 'spam')[i % 2]} words of text {i} and {i * i}", 1 - i % 2) for i in range(200)]
-    once, often = (spark.createDataFrame(x, "text string, quality int") for x in (rows, rows + rows[:2] * 300))
-    assert quality.train(once, rows=80) == quality.train(often, rows=80)
+    once, often = (spark.createDataFrame([(n, *r) for n, r in enumerate(x)], "doc_id int, text string, quality int") for x in (rows, rows + rows[:2] * 300))
+    assert quality.train(once, once, rows=80) == quality.train(often, often, rows=80)
 
 
 def test_main_text(spark):

@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
+from casework.llm.plain_words import GAP, SINGLE, WHOLE, words
+
 WORD_END = "</w>"
 # How the vocabulary's text is cut: contractions, letters, single digits, other signs.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
@@ -31,8 +33,18 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}
 NOT_SPACE = re.compile("[\x1c-\x1f]")
 SPACE = regex.compile(r"[^\S\x1c-\x1f]+")
 
+# White space outside ASCII, for Arrow, and the bytes between which words lie once it is replaced.
+WIDE_SPACE = "[\u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+BETWEEN_SPACES = np.arange(256, dtype=np.uint8)
+BETWEEN_SPACES[list(b"\t\n\v\f\r")] = GAP
+# Kinds of bytes that PIECES tells apart; apostrophes and characters outside ASCII need a closer look.
+KINDS = np.full(256, 3, np.uint8)
+KINDS[list(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")] = 2
+KINDS[list(b"0123456789")] = SINGLE
+KINDS[[ord("'"), *range(0x80, 0x100)]] = WHOLE
+
 SLICE_CHARS = 1_000_000
-RECENT_WORDS = 250_000
+RECENT_WORDS = 150_000
 
 
 class WordTokens:
@@ -96,6 +108,30 @@ class WordTokens:
         for w, parts in split.items():
             self.recent[w] = b"".join([self.recent.get(p) or self.older[p] for p in parts])
 
+    def encode_column(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text: words are looked up once for all their places in the column."""
+        special = np.flatnonzero(pc.match_substring_regex(texts, "|".join(map(re.escape, self.added))).fill_null(False)) if self.added else np.empty(0, np.int64)
+        plain = texts
+        if len(special):
+            chosen = np.zeros(len(texts), bool)
+            chosen[special] = True
+            plain = pc.if_else(pa.array(chosen), "", texts)
+        w = words(pc.replace_substring_regex(plain, WIDE_SPACE, " "), BETWEEN_SPACES, KINDS)
+        distinct = [x.lower() if x.isascii() else "".join(self.words(x)) for x in w.distinct.to_numpy(zero_copy_only=False)]
+        self._learn(set(distinct))
+        ids = list(map(self.recent.__getitem__, distinct))
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        lengths = sizes[w.codes]
+        ends = np.append(0, np.cumsum(lengths))
+        # Each word's ids lie at the same distance from those of its first place.
+        at = np.arange(ends[-1]) + np.repeat((np.cumsum(sizes) - sizes)[w.codes] - ends[:-1], lengths)
+        lists = pa.ListArray.from_arrays(pa.array(ends[w.first], pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")[at]))
+        if not len(special):
+            return lists
+        order = np.arange(len(texts))
+        order[special] = len(texts) + np.arange(len(special))
+        return pa.concat_arrays([lists, int_lists(list(self.encode(texts.take(pa.array(special)).to_pylist())))]).take(pa.array(order))
+
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """Little-endian 32-bit ids of each text, a slice of texts at a time."""
         at = 0
@@ -160,7 +196,7 @@ def encode(docs: DataFrame, tokenizer: str, text_col: str = "text", ids_col: str
         encoder = loaded(kind, SparkFiles.get(name))
         for whole in batches:
             for batch in slices(whole, text_col):
-                ids = int_lists(list(encoder.encode(batch.column(text_col).to_pylist())))
+                ids = encoder.encode_column(batch.column(text_col))
                 yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in rest), ids], [*(f.name for f in rest), ids_col])
 
     out = T.StructType([*rest, T.StructField(ids_col, T.ArrayType(T.IntegerType(), True))])

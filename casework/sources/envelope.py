@@ -88,12 +88,12 @@ def write_json_lines(records: DataFrame, path: str) -> None:
 
 
 def read_envelopes(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Read documents with the declared schema (no inference).
+    """Read documents with the declared schema (no inference); lines of any other form raise an error.
 
     Returns (customers, complaints, metadata). Record rows carry batch_id and
     ``position``: the record's index within its batch's array.
     """
-    docs = spark.read.schema(ENVELOPE).options(**JSON_OPTIONS).json(path)
+    docs = spark.read.schema(ENVELOPE).options(mode="FAILFAST", **JSON_OPTIONS).json(path)
     meta = docs.select("metadata.*")
 
     def explode(name: str, offset: str) -> DataFrame:

@@ -1,5 +1,8 @@
 """Loads from staged files, updates in portions and reports over stored warehouses."""
 
+import json
+
+import pytest
 from pyspark.sql import functions as F
 
 from casework.jobs import runs, warehouse
@@ -82,3 +85,19 @@ def test_version_in_force(spark):
     got = sorted((r.id, r.v) for r in version_in_force(facts, versions, "k", "t", "seq", {"v": "v"}).collect() if r.id != 6)
     # Before every version: the earliest, of equal ones that with the smaller number.
     assert got[:4] == [(1, "x"), (2, "y"), (3, "y"), (4, "z")] and got[4:] == [(5, None), (7, None)]
+
+
+def test_core_run_starts_from_one_document(spark, small, work, tmp_path):
+    # Records made up for the test, without any field of delivery.
+    customers = [{"customer_uuid": f"c{n}", "age_group": "26-35", "region": "North", "customer_type": "vip", "gender": "F"} for n in range(4)]
+    complaints = [{"complaint_uuid": f"k{n}", "customer_uuid": f"c{n % 5}", "complaint_type": "Billing Problems", "severity": "Low",
+                   "complaint_text": "a {small} question", "complaint_date": "2025-03-04T05:06:07"} for n in range(10)]
+    data = {"customers": customers, "complaints": complaints, "metadata": {"generated_at": "2025-03-05T00:00:00", "total_customers": 4, "total_complaints": 10, "generator_version": "1.0"}}
+    (tmp_path / "dataset.json").write_text(json.dumps(data, indent=2))
+    phases = runs.resume_core(spark, small, f"{work}/run", dataset=f"file:{tmp_path}/dataset.json").collect()
+    assert [(p.phase, p.status) for p in phases] == [("transform", "SUCCESS"), ("load", "SUCCESS")]
+    stored = spark.read.parquet(f"{work}/run/warehouse/complaints")
+    assert stored.count() == 8 and {str(r.source_created_at) for r in stored.collect()} == {"2025-03-05 00:00:00"}
+    # The reader of small documents refuses it instead of finding nothing.
+    with pytest.raises(Exception, match="MALFORMED"):
+        envelope.read_envelopes(spark, f"file:{tmp_path}/dataset.json")[0].collect()

@@ -2,14 +2,16 @@
 
 Both jobs read record files as a stream with the declared schema and write
 through ``foreachBatch`` into a table partitioned by micro-batch id. A
-micro-batch replayed after a failure rewrites exactly its own partition, and
-reads of earlier state only look at partitions of earlier micro-batches, so
+micro-batch replayed after a failure rewrites exactly its own partition, so
 the output is exactly-once and a restart from the checkpoint resumes where
-the last committed micro-batch ended.
+the last committed micro-batch ended. What earlier micro-batches brought is
+known from Spark's state store alone; their output is never read.
 """
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,9 +20,9 @@ from casework import schemas
 from casework.config import RunConfig
 from casework.functions import dates, text
 from casework.functions.rules import SeverityRules, classify_into
-from casework.operators.prepare import keep_first
+from casework.operators.prepare import complaint_complete
 from casework.plans import transform
-from casework.session import path_exists
+from casework.session import shared_dir
 
 EPOCH = "epoch"
 
@@ -33,40 +35,48 @@ def record_stream(spark: SparkSession, path: str, files_per_trigger: int | None
     return reader.parquet(path)
 
 
-def _earlier(spark: SparkSession, sink: str, schema, epoch_id: int) -> DataFrame:
-    if not path_exists(spark, sink):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(sink).where(F.col(EPOCH) < epoch_id)
-
-
 def _write_epoch(df: DataFrame, sink: str, epoch_id: int) -> None:
     (df.withColumn(EPOCH, F.lit(epoch_id).cast("long")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(EPOCH).parquet(sink))
 
 
-INGEST_COLUMNS = transform.CORE_COMPLAINT_COLUMNS
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def first_places(stream: DataFrame, customers: DataFrame) -> DataFrame:
+    """For every complaint uuid of the micro-batch, where its first record lies.
+
+    The state keeps a number, a time and a file name per uuid, no texts. The
+    first record is the one with the smallest record_seq of the earliest
+    micro-batch; it is new if that micro-batch is also the latest.
+    """
+    complete = stream.where(complaint_complete(dates.parse_timestamp("complaint_date")))
+    known = customers.select("customer_uuid").distinct()
+    places = complete.select("complaint_uuid", "customer_uuid", F.struct(F.current_timestamp().alias("at"), "record_seq", F.col("_metadata.file_path").alias("file")).alias("place"))
+    return (places.join(known, "customer_uuid", "left_semi").groupBy("complaint_uuid")
+            .agg(F.min("place").alias("first"), F.max("place.at").alias("latest")))
 
 
 def start_complaint_ingest(spark: SparkSession, stream: DataFrame, customers: DataFrame, sev: SeverityRules,
                            cfg: RunConfig, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append transform_core complaints, first record per uuid, to ``sink``.
 
-    ``customers`` are the kept customer records used for the orphan check.
-    A uuid already stored by an earlier micro-batch is never replaced.
+    ``stream`` comes from ``record_stream``; ``customers`` are the kept customer
+    records used for the orphan check. A uuid stored by an earlier micro-batch
+    is never replaced. Only the files of the micro-batch are read again, to
+    clean and store its new complaints.
     """
-    out_schema = None
+    shared_dir(spark)
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
 
     def per_batch(batch: DataFrame, epoch_id: int) -> None:
-        nonlocal out_schema
-        t = transform.core_complaints(batch, customers, sev, cfg).select(*INGEST_COLUMNS)
-        first = keep_first(t, "complaint_uuid")
-        if out_schema is None:
-            out_schema = schemas.struct(*[(f.name, f.dataType) for f in first.schema.fields], (EPOCH, schemas.L))
-        # Only the uuid column of earlier micro-batches is read.
-        stored = _earlier(spark, sink, out_schema, epoch_id).select("complaint_uuid")
-        _write_epoch(first.join(stored, "complaint_uuid", "left_anti"), sink, epoch_id)
-
-    writer = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
+        new = batch.where("first.at = latest").select("first.record_seq", "first.file").checkpoint()
+        files = [unquote(r.file) for r in new.select("file").distinct().collect()]
+        if files:
+            records = batch.sparkSession.read.schema(schemas.COMPLAINT_RECORDS).parquet(*files).join(new.select("record_seq"), "record_seq", "left_semi")
+            _write_epoch(transform.enrich_core_complaints(records, sev, cfg).select(*transform.core_projection()), sink, epoch_id)
+
+    writer = first_places(stream, customers).writeStream.outputMode("update").foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 

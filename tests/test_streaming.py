@@ -52,3 +52,14 @@ def test_daily_counts_equal_batch_counts(spark, small, work):
     expected = (classified(ctx).join(day, "record_seq").where(F.col("d").isNotNull())
                 .groupBy(F.col("d").alias("complaint_day"), "severity").agg(F.count("*").alias("complaints")))
     assert sorted(counts.collect()) == sorted(expected.collect())
+
+
+def test_later_records_never_replace_stored_ones(spark, small, work):
+    """Even a smaller record_seq stays out if its uuid came with an earlier micro-batch."""
+    recs = spark.read.schema(schemas.COMPLAINT_RECORDS).parquet(f"{small}/complaint_records.parquet")
+    streams.stream_complaint_ingest(spark, small, work=f"{work}/s", path=split_records(spark, small, f"{work}/in", 1))
+    before = spark.read.parquet(f"{work}/s/complaints").drop("epoch")
+    once = before.collect()
+    recs.withColumn("record_seq", -F.col("record_seq") - 1).coalesce(1).write.parquet(f"{work}/in/part001")
+    streams.stream_complaint_ingest(spark, small, work=f"{work}/s", path=f"{work}/in/part*")
+    assert sorted(map(repr, spark.read.parquet(f"{work}/s/complaints").drop("epoch").collect())) == sorted(map(repr, once))

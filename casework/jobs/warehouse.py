@@ -16,7 +16,7 @@ from casework.jobs.context import JobContext
 from casework.functions import dates
 from casework.operators.constraints import CORE_RULES, EXT_RULES, check_constraints as check, enforce
 from casework.operators.keys import assign_dense_ids
-from casework.plans import load, pipeline, reports, transform, views
+from casework.plans import daily_summary, load, pipeline, reports, transform, views
 from casework.session import new_work_dir, path_exists
 from casework.sources.versioned import VersionedTable
 from casework.sources.warehouse import CORE_TABLES, EXT_TABLES, Warehouse, conform
@@ -119,6 +119,30 @@ def apply_complaint_updates(spark: SparkSession, source: str, cfg: RunConfig | N
                          "status", "channel", "complaint_date", "urgency_score")
 
 
+def summary_updates_by_batch(spark: SparkSession, source: str, cfg: RunConfig | None = None, target: str | None = None,
+                             records: DataFrame | None = None) -> DataFrame:
+    """Apply batches of complaint records to the daily summary stored at ``target``; the days each one touched.
+
+    ``records`` (default: all of the source) are upserted batch by batch, in
+    order of each batch's smallest record_seq. Records applied before change
+    nothing. The view complaint_summary_ext shows the summary as it stands.
+    """
+    ctx = JobContext(spark, source, cfg)
+    table = VersionedTable(spark, target or new_work_dir(spark, "daily-summary"))
+    records = ctx.raw.complaint_records if records is None else records
+    firsts = load.materialize(records.groupBy("batch_id").agg(F.min("record_seq").alias("first")))
+    batches = assign_dense_ids(firsts, "first", "number", 0, ctx.cfg.id_bucket_rows).select("batch_id", "number")
+    customers = load.storable_customers(transform.ext_customers(ctx.raw.customer_records, ctx.cfg)).withColumn("customer_id", F.lit(0))
+    valid = load.checked_complaints(records, customers, ctx.sev, ctx.cfg, ctx.hot_customers).where("reason is null")
+    hours = views.first_resolution_hours(ctx.raw.resolution_records).withColumnRenamed("_hours", "resolution_hours")
+    stored, days = table.read(), table.read("days")
+    complaints, touched = daily_summary.apply_batches(load.materialize(daily_summary.versions(valid, hours, batches)), stored, days)
+    touched = load.materialize(touched)
+    table.replace(complaints, days=daily_summary.days_after(touched, days), changes=touched.join(batches, "number"))
+    views.register_views(spark, {"complaint_summary_ext": daily_summary.summary(table.read("days").where("total > 0"))})
+    return daily_summary.summary(table.read("changes"), "batch_id")
+
+
 def init_warehouse(spark: SparkSession, source: str, cfg: RunConfig | None = None, root: str | None = None,
                    profile: str = "core") -> DataFrame:
     """Reset the warehouse and report each table's row count."""

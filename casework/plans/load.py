@@ -332,6 +332,15 @@ def merge_latest(stored: DataFrame | None, incoming: DataFrame, key: str, column
                       *[F.col(f"_p.{c}").alias(c) for c in columns])
 
 
+def checked_complaints(records: DataFrame, customers: DataFrame, sev: SeverityRules, cfg: RunConfig, hot: list | None = None) -> DataFrame:
+    """Ext fields of every record with ``customer_id`` and the ``reason`` why it can't be stored, NULL if it can."""
+    rows = salted_join(transform.ext_complaint_fields(records, sev, cfg), customers.select("customer_uuid", "customer_id"),
+                       "customer_uuid", "left", hot, cfg.salt_buckets)
+    return rows.withColumn("reason", F.when(F.col("complaint_date").isNotNull() & F.col("complaint_ts").isNull(), "bad_date")
+                           .when(F.col("customer_id").isNull(), "no_customer")
+                           .when(~_all_present(EXT_COMPLAINT_REQUIRED), "not_null"))
+
+
 def upsert_complaints(stored: DataFrame | None, records: DataFrame, customers: DataFrame, sev: SeverityRules,
                       cfg: RunConfig, hot: list | None = None) -> tuple[DataFrame, DataFrame]:
     """(ext complaints after the update, rejected records with a reason).
@@ -339,11 +348,7 @@ def upsert_complaints(stored: DataFrame | None, records: DataFrame, customers: D
     Of the stored row and all valid records of a uuid the one with the largest
     record_seq wins. Stored complaints keep their id, new ones get the next.
     """
-    rows = salted_join(transform.ext_complaint_fields(records, sev, cfg), customers.select("customer_uuid", "customer_id"),
-                       "customer_uuid", "left", hot, cfg.salt_buckets)
-    rows = rows.withColumn("reason", F.when(F.col("complaint_date").isNotNull() & F.col("complaint_ts").isNull(), "bad_date")
-                           .when(F.col("customer_id").isNull(), "no_customer")
-                           .when(~_all_present(EXT_COMPLAINT_REQUIRED), "not_null"))
+    rows = checked_complaints(records, customers, sev, cfg, hot)
     rejected = rows.where("reason is not null").select("record_seq", "reason")
     valid = rows.where("reason is null").withColumn("_newest", -F.col("record_seq"))
     latest = materialize(_stored_fields(keep_first(valid, "complaint_uuid", "_newest"), cfg).select(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from casework.config import RunConfig
 from casework.jobs.context import JobContext
 from casework.operators.as_of import version_in_force
-from casework.plans import reports, transform
+from casework.plans import reports, review, transform
 
 
 def complaint_analytics(spark: SparkSession, source: str, cfg: RunConfig | None = None) -> DataFrame:
@@ -159,3 +159,10 @@ def customer_as_of_complaint(spark: SparkSession, source: str, cfg: RunConfig |
     details = {"record_seq": "customer_record_seq", **{c: c for c in ("age_group", "region", "customer_type", "gender")}}
     return version_in_force(raw.complaint_records.select("record_seq", "customer_uuid", "created_at"),
                             transform.demographics(raw.customer_records), "customer_uuid", "created_at", "record_seq", details).drop("created_at")
+
+
+def complaint_review_sample(spark: SparkSession, source: str, cfg: RunConfig | None = None, size: int = 100) -> DataFrame:
+    """Up to ``size`` stored complaints of every type for manual review, urgent ones with a higher chance."""
+    ctx = JobContext(spark, source, cfg, text=False)
+    complaints = ctx.ext.complaints.select("complaint_id", "complaint_uuid", "complaint_type", "urgency_score")
+    return review.weighted_sample(complaints, "complaint_type", "urgency_score", "complaint_id", size, ctx.cfg.seed)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from casework.config import RunConfig
 from casework.jobs.context import JobContext
 from casework.operators.as_of import version_in_force
-from casework.plans import reports, review, transform
+from casework.plans import reports, review, transform, trend_breaks
 
 
 def complaint_analytics(spark: SparkSession, source: str, cfg: RunConfig | None = None) -> DataFrame:
@@ -166,3 +166,13 @@ def complaint_review_sample(spark: SparkSession, source: str, cfg: RunConfig | N
     ctx = JobContext(spark, source, cfg, text=False)
     complaints = ctx.ext.complaints.select("complaint_id", "complaint_uuid", "complaint_type", "urgency_score")
     return review.weighted_sample(complaints, "complaint_type", "urgency_score", "complaint_id", size, ctx.cfg.seed)
+
+
+def complaint_trend_breaks(spark: SparkSession, source: str, cfg: RunConfig | None = None) -> DataFrame:
+    ctx = JobContext(spark, source, cfg, text=False)
+    return trend_breaks.complaint_trend_breaks(ctx.core.complaints, ctx.raw.complaint_types, ctx.cfg)
+
+
+def token_length_limits(spark: SparkSession, source: str, cfg: RunConfig | None = None) -> DataFrame:
+    """For every document length in words: documents that fit and words that remain if texts are cut there."""
+    return reports.length_limits(spark.read.parquet(f"{source.rstrip('/')}/documents.parquet"), "text")

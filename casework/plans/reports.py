@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casework.config import FINISHED_STATUSES, HIGH_PRIORITY_SEVERITIES, RunConfig
-from casework.functions import dates
+from casework.functions import dates, text
 
 
 # ------------------------------------------------------------ core view reports
@@ -468,3 +468,13 @@ def daily_backlog_flow(complaints: DataFrame, severity_levels: DataFrame, resolu
     return (days.join(flow, ["severity_id", "day"], "left").fillna(0, ["opened", "closed"])
             .select("day", "severity_name", "opened", "closed", F.sum(F.col("opened") - F.col("closed")).over(so_far).alias("open_at_end"))
             .orderBy("day", "severity_name"))
+
+
+def length_limits(texts: DataFrame, text_col: str) -> DataFrame:
+    """For every length that occurs, in words: texts of at most that length, and words left if all are cut there."""
+    lengths = texts.select(F.coalesce(text.word_count(text_col), F.lit(0)).cast("long").alias("token_limit")).groupBy("token_limit").agg(F.count("*").alias("n"))
+    # One row per length from here on.
+    so_far, every = Window.orderBy("token_limit"), Window.partitionBy()
+    fit = F.sum("n").over(so_far)
+    kept = F.sum(F.col("n") * F.col("token_limit")).over(so_far) + F.col("token_limit") * (F.sum("n").over(every) - fit)
+    return lengths.select("token_limit", fit.alias("documents_fit"), kept.alias("tokens_kept"))

@@ -12,7 +12,7 @@ import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 RAW_TABLES = ("complaint_records", "customer_records", "resolution_records", "staged_batches",
-              "severity_levels", "complaint_types")
+              "severity_levels", "complaint_types", "documents")
 JOB_MODULES = ("fields", "prepare", "quality", "reports", "warehouse", "io", "runs", "streams")
 
 

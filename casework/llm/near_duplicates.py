@@ -83,8 +83,9 @@ def signatures(sets: Sets, percent: int, common: tuple[np.ndarray, np.ndarray] |
     sets: each set can leave out its last ``spare`` parts, and the first equal
     part is still there in both. Empty parts are last, and before them those
     that many sets have in common (``common``: sorted keys and their counts),
-    such as parts of a widespread passage. Sets with more empty parts than can
-    be left out get one key for that.
+    such as parts of a widespread passage, and those with the fewest n-grams,
+    which sets that share a single passage are most likely to agree on. Sets
+    with more empty parts than can be left out get one key for that.
     """
     edges = bands(percent)
     low = np.searchsorted(edges, np.maximum(1, -(-sets.sizes * percent // 100)), "right") - 1
@@ -110,7 +111,8 @@ def signatures(sets: Sets, percent: int, common: tuple[np.ndarray, np.ndarray] |
             if len(common[0]):
                 at = np.minimum(np.searchsorted(common[0], key), len(common[0]) - 1)
                 count = np.where(common[0][at] == key, common[1][at], 0)
-            order = np.lexsort((key, count, holder))
+            grams_in = np.diff(np.append(new, len(grams)))
+            order = np.lexsort((key, -grams_in, count, holder))
             key, holder = key[order], holder[order]
             left = np.cumsum(filled)[holder] - np.arange(len(key))  # keys from this one to its set's last
             stays = left > (spare - (parts - filled))[holder]

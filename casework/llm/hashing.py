@@ -96,6 +96,16 @@ def words(texts: pa.Array, fold_case: bool = False) -> Words:
     return Words(data, bounds, starts, ends, np.searchsorted(starts, bounds), hashes)
 
 
+def unused_names(table: DataFrame, *names: str) -> list[str]:
+    """The names, each with as many underscores in front as it takes to clash with no column."""
+    taken, free = {c.lower() for c in table.columns}, []
+    for name in names:
+        while name.lower() in taken:
+            name = "_" + name
+        free.append(name)
+    return free
+
+
 # A filter is a fixed number of bits; a key may be present if its bit is set.
 # What passes is compared exactly afterwards, so a full filter costs time only.
 FILTER_BITS = 1 << 27

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from casework.llm.hashing import SLICE_BYTES, filter_bytes, may_hold, mix, words
+from casework.llm.hashing import SLICE_BYTES, filter_bytes, may_hold, mix, unused_names, words
 from casework.llm.tokens import slices
 
 # Positions modulo a period, such that every difference occurs among them.
@@ -113,13 +113,13 @@ def _later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(owner[gone]), pa.array(place[gone])], ["id", "place"])
 
 
-def _cut(batches: Iterator[pa.RecordBatch], window: int, names: list[str]) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterator[pa.RecordBatch], window: int, names: list[str], places_col: str) -> Iterator[pa.RecordBatch]:
     """Texts without the words that the listed passages cover."""
     for whole in batches:
         for batch in slices(whole, "text", SLICE_BYTES):
             w = words(batch.column("text"))
             texts, removed = batch.column("text").to_pylist(), np.zeros(batch.num_rows, dtype=np.int64)
-            for i, places in enumerate(batch.column("_places")):
+            for i, places in enumerate(batch.column(places_col)):
                 if not places.is_valid:
                     continue
                 first, last = w.first[i], w.first[i + 1]
@@ -149,11 +149,12 @@ def remove_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id") ->
     repeated = anchors.groupBy("anchor").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low < high")
     known = spark.sparkContext.broadcast(filter_bytes(repeated, "anchor"))
     passages = plain.mapInArrow(lambda b: _passages(b, window, known.value), "key long, id long, place long, found boolean")
+    own_id, own_crc, places, doc_id, crc = unused_names(docs, "_id", "_crc", "_places", "_key", "_sum")
     gone = (passages.repartition(F.col("key")).sortWithinPartitions("key", "found", "id")
             .mapInArrow(_later, "id long, place long")
-            .groupBy(F.col("id").alias("_id"), F.shiftright("place", 31).alias("_crc")).agg(F.collect_list("place").alias("_places")))
+            .groupBy(F.col("id").alias(own_id), F.shiftright("place", 31).alias(own_crc)).agg(F.collect_list("place").alias(places)))
     names = [*(c for c in docs.columns if c not in ("n_words", "n_removed")), "n_words", "n_removed"]
-    rows = docs.withColumn("_key", F.coalesce(F.col(id_col).cast("long"), F.lit(LAST))).withColumn("_sum", F.coalesce(F.crc32(F.col("text").cast("binary")), F.lit(0)))
-    rows = rows.join(gone, (F.col("_key") == F.col("_id")) & (F.col("_sum") == F.col("_crc")), "left").drop("_key", "_sum", "_id", "_crc")
+    rows = docs.withColumn(doc_id, F.coalesce(F.col(id_col).cast("long"), F.lit(LAST))).withColumn(crc, F.coalesce(F.crc32(F.col("text").cast("binary")), F.lit(0)))
+    rows = rows.join(gone, (F.col(doc_id) == F.col(own_id)) & (F.col(crc) == F.col(own_crc)), "left").drop(doc_id, crc, own_id, own_crc)
     schema = T.StructType([*(docs.schema[c] for c in names[:-2]), T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
-    return rows.mapInArrow(lambda b: _cut(b, window, names), schema)
+    return rows.mapInArrow(lambda b: _cut(b, window, names, places), schema)

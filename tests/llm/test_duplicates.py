@@ -106,3 +106,13 @@ def test_repeated_passages(docs, texts, window):
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id bigint, text string")
     assert mark_copies(none).count() == near_duplicates(none).count() == remove_repeats(none).count() == 0
+
+
+def test_any_column_names(spark):
+    names = ["_id", "_places", "_key", "_crc", "_sum", "_length", "_start", "_bucket", "_bitmap", "_repeats", "_full", "_same", "_FULL_", "__id"]
+    text = "one two three four five six"
+    rows = [(1, text, *names), (2, text, *names), (3, "other", *names)]
+    clashing = spark.createDataFrame(rows, ["doc_id", "text", *names])
+    for result in (mark_copies(clashing), drop_copies(clashing), remove_repeats(clashing, 5)):
+        assert all(tuple(r[n] for n in names) == tuple(names) for r in result.collect())
+    assert drop_copies(clashing).count() == 2

@@ -1,9 +1,11 @@
 """Quality, main text, neighbours and chat formatting."""
 
 import os
+import time
 import zlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from casework.llm import chat, neighbours, quality, queries
@@ -63,6 +65,21 @@ def test_main_text_inside_wrappers():
     assert main_text("<head><title>x</title>plain text") == "plain text"
 
 
+def test_main_text_keeps_topics_of_an_article():
+    # Made-up page.
+    page = """<article><h1>Title</h1><p class='market-share'>Shares rose.</p><div class='search-results-2020'>Much was found.</div>
+    <div class='share-buttons'><a href=x>Post this</a></div><div class='search-box'><input>Go</div><div class='ad-slot'>Buy</div></article>"""
+    assert main_text(page) == "Title Shares rose. Much was found."
+
+
+@pytest.mark.parametrize(("part", "end"), [("<a", ""), ("x", "<" + "a" * (1 << 20)), ("<b>", "</i>" * (1 << 18)), ('<a "', "'>"), ("<b>", "<h2></h2>" * (1 << 16)), ("<h1>", ""), ("<!-", "")])
+def test_malformed_pages_take_linear_time(part, end):
+    # Deliberately broken markup, about 1 MB.
+    began = time.process_time()
+    main_text(f"<p>text</p>{part * (1 << 17)}{end}")
+    assert time.process_time() - began < 30
+
+
 def test_neighbours_against_all_pairs(spark):
     draw = np.random.RandomState(2)
     points = draw.standard_normal((1500, 16)).round(3)

@@ -3,6 +3,9 @@
 CSV written with NULL as \\N, quoting and no whitespace trimming, so that
 multi-line text, commas, padding and the empty string all read back exactly
 and stay distinct from NULL.
+
+A file whose texts span lines is read by one task, so files are kept short:
+each holds at most ``FILE_ROWS`` rows.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 FORMATS = ("csv", "json")
+FILE_ROWS = 200_000
 
 CSV_OPTIONS = {
     "header": "true", "quote": '"', "escape": '"', "nullValue": "\\N", "emptyValue": '""',
@@ -31,7 +35,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "csv") -> int:
         raise ValueError(f"unsupported format {fmt!r}; use one of {FORMATS}")
     obs = Observation()
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    writer = observed.write.mode("overwrite")
+    writer = observed.write.mode("overwrite").option("maxRecordsPerFile", FILE_ROWS)
     if fmt == "csv":
         writer.options(**CSV_OPTIONS).csv(path)
     else:

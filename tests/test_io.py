@@ -48,3 +48,12 @@ def test_unknown_format_is_refused_before_writing(spark, work):
         delimited.write_table(df, f"{work}/x", "xml")
     from casework.session import path_exists
     assert not path_exists(spark, f"{work}/x")
+
+
+def test_written_tables_are_cut_into_short_files(spark, work, monkeypatch):
+    monkeypatch.setattr(delimited, "FILE_ROWS", 10)
+    df = spark.range(35).coalesce(1)
+    assert delimited.write_table(df, f"{work}/t", "csv") == 35
+    back = delimited.read_table(spark, f"{work}/t", df.schema, "csv")
+    assert back.select(F.input_file_name()).distinct().count() == 4
+    assert sorted(back.collect()) == sorted(df.collect())

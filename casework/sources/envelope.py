@@ -7,7 +7,9 @@ of width ``chunk_rows`` can never hold more). Each document's metadata
 carries the batch totals and the offset of its first record, so reading
 restores every record's position in its batch. A batch without records is one
 empty document. The same records can also be
-written as JSON Lines, one record per line, which splits freely.
+written as JSON Lines, one record per line.
+
+Files are compressed, and short enough that one task can read each.
 """
 
 from __future__ import annotations
@@ -33,6 +35,10 @@ ENVELOPE = T.StructType([
 JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "false"}
 
 
+FILE_DOCUMENTS = 20
+FILE_RECORDS = 200_000
+
+
 def _chunk(chunk_rows: int) -> Column:
     return F.floor(F.col("record_seq") / F.lit(chunk_rows)).cast("long").alias("chunk")
 
@@ -78,13 +84,13 @@ def build_envelopes(customers: DataFrame, complaints: DataFrame, batches: DataFr
 def write_envelopes(docs: DataFrame, path: str) -> None:
     """Write documents as JSON, one folder per batch, one document per line."""
     (docs.withColumn("_batch", F.col("batch_id")).drop("batch_id")
-     .write.mode("overwrite").options(**JSON_OPTIONS).partitionBy("_batch").json(path))
+     .write.mode("overwrite").options(**JSON_OPTIONS, compression="gzip", maxRecordsPerFile=FILE_DOCUMENTS).partitionBy("_batch").json(path))
 
 
 def write_json_lines(records: DataFrame, path: str) -> None:
     """Write records as JSON Lines, one folder per batch."""
     (records.withColumn("_batch", F.col("batch_id"))
-     .write.mode("overwrite").options(**JSON_OPTIONS).partitionBy("_batch").json(path))
+     .write.mode("overwrite").options(**JSON_OPTIONS, compression="gzip", maxRecordsPerFile=FILE_RECORDS).partitionBy("_batch").json(path))
 
 
 def read_envelopes(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame, DataFrame]:

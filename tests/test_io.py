@@ -57,3 +57,10 @@ def test_written_tables_are_cut_into_short_files(spark, work, monkeypatch):
     back = delimited.read_table(spark, f"{work}/t", df.schema, "csv")
     assert back.select(F.input_file_name()).distinct().count() == 4
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_json_files_are_compressed(spark, small, work):
+    from casework.sources.tables import RawTables
+    envelope.write_json_lines(RawTables(spark, small).complaint_records, f"{work}/lines")
+    names = spark.read.text(f"{work}/lines").select(F.input_file_name().alias("n")).distinct().collect()
+    assert names and all(r.n.endswith(".json.gz") for r in names)

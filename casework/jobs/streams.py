@@ -12,7 +12,7 @@ from casework.streaming import ingest
 
 
 def stream_complaint_ingest(spark: SparkSession, source: str, cfg: RunConfig | None = None,
-                            work: str | None = None, files_per_trigger: int | None = 1,
+                            work: str | None = None, files_per_trigger: int | None = None,
                             path: str | None = None) -> DataFrame:
     """Stream complaint records into the complaints table; return the table."""
     ctx = JobContext(spark, source, cfg)

@@ -25,14 +25,20 @@ from casework.plans import transform
 from casework.session import shared_dir
 
 EPOCH = "epoch"
+MICRO_BATCH_BYTES = 1 << 30
 
 
 def record_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Complaint record files under ``path`` (a folder or a glob) as a stream."""
+    """Complaint record files under ``path`` (a folder or a glob) as a stream.
+
+    A micro-batch takes ``files_per_trigger`` files or, by default, up to
+    ``MICRO_BATCH_BYTES`` of data: each one costs a pass over the state, so their
+    number should follow the amount of data, not the number of files.
+    """
     reader = spark.readStream.schema(schemas.COMPLAINT_RECORDS)
     if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(path)
+        return reader.option("maxFilesPerTrigger", files_per_trigger).parquet(path)
+    return reader.option("maxBytesPerTrigger", MICRO_BATCH_BYTES).parquet(path)
 
 
 def _write_epoch(df: DataFrame, sink: str, epoch_id: int) -> None:

@@ -63,3 +63,9 @@ def test_later_records_never_replace_stored_ones(spark, small, work):
     recs.withColumn("record_seq", -F.col("record_seq") - 1).coalesce(1).write.parquet(f"{work}/in/part001")
     streams.stream_complaint_ingest(spark, small, work=f"{work}/s", path=f"{work}/in/part*")
     assert sorted(map(repr, spark.read.parquet(f"{work}/s/complaints").drop("epoch").collect())) == sorted(map(repr, once))
+
+
+def test_small_files_share_a_micro_batch(spark, small, work):
+    path = split_records(spark, small, f"{work}/in", 3)
+    streams.stream_complaint_ingest(spark, small, work=f"{work}/s", path=path)
+    assert spark.read.parquet(f"{work}/s/complaints").select("epoch").distinct().count() == 1

@@ -68,4 +68,6 @@ def test_later_records_never_replace_stored_ones(spark, small, work):
 def test_small_files_share_a_micro_batch(spark, small, work):
     path = split_records(spark, small, f"{work}/in", 3)
     streams.stream_complaint_ingest(spark, small, work=f"{work}/s", path=path)
-    assert spark.read.parquet(f"{work}/s/complaints").select("epoch").distinct().count() == 1
+    streams.stream_daily_counts(spark, small, work=f"{work}/c", path=path)
+    for table in ("s/complaints", "c/counts"):
+        assert spark.read.parquet(f"{work}/{table}").select("epoch").distinct().count() == 1

@@ -196,3 +196,23 @@ def test_core_run_resumed_from_staged_files_gives_the_same_warehouse(spark, smal
                        ("complaints", ["complaint_id", "complaint_uuid", "customer_id", "severity_id"]),
                        ("complaint_resolutions", ["resolution_seq", "complaint_id", "resolution_status"])):
         assert sorted(a.read(name).select(cols).collect()) == sorted(b.read(name).select(cols).collect())
+
+
+def test_stored_ids_are_dense_and_need_no_further_shuffle(spark):
+    from casework.operators.keys import store_with_ids
+
+    df = spark.range(0, 3000, 3, 7).select(F.col("id").alias("seq"), (F.col("id") % 2 == 1).alias("odd")).repartition(5)
+    rows = store_with_ids(df, "seq", "k", start=10, last=F.col("odd"))
+    assert [r.k for r in rows.orderBy("odd", "seq").collect()] == list(range(11, 1011))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "hashpartitioning" not in plan and "rangepartitioning" not in plan
+
+
+def test_upserted_complaints_are_not_sorted_in_one_task(spark, small):
+    from casework.jobs.context import JobContext
+    from casework.plans import load, transform
+
+    ctx = JobContext(spark, small)
+    customers = load.ext_warehouse_customers(transform.ext_customers(ctx.raw.customer_records, ctx.cfg), ctx.cfg)
+    rows, _ = load.upsert_complaints(None, ctx.raw.complaint_records, customers, ctx.sev, ctx.cfg)
+    assert "Window" not in rows._jdf.queryExecution().executedPlan().toString()

@@ -216,3 +216,13 @@ def test_upserted_complaints_are_not_sorted_in_one_task(spark, small):
     customers = load.ext_warehouse_customers(transform.ext_customers(ctx.raw.customer_records, ctx.cfg), ctx.cfg)
     rows, _ = load.upsert_complaints(None, ctx.raw.complaint_records, customers, ctx.sev, ctx.cfg)
     assert "Window" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_ext_load_looks_up_customers_without_carrying_texts(spark, small):
+    from casework.plans import load, transform
+
+    ctx = JobContext(spark, small)
+    plan = load.plan_ext_load_of(transform.ext_customers(ctx.raw.customer_records, ctx.cfg),
+                                 transform.ext_complaints(ctx.raw.complaint_records, ctx.sev, ctx.cfg).kept, ctx.cfg)
+    read = plan.quarantine.inputFiles()
+    assert read and all("complaint_text" not in spark.read.parquet(f).columns for f in read)

@@ -5,9 +5,9 @@ Two texts are linked if the sets' intersection has at least ``percent`` of
 their union. Texts linked by any chain form one component.
 
 1. The space of n-gram hashes is cut into parts, so many that two sets similar
-   enough must agree on all n-grams of several parts. Sets that agree on a
-   part are brought together; what hangs together so is a *cluster*, and no
-   link leaves its cluster.
+   enough must agree on all n-grams of several parts. Sets that agree on so
+   many parts, or on one that very many sets have, are brought together; what
+   hangs together so is a *cluster*, and no link leaves its cluster.
 2. A cluster is split into groups of similar sets, each with the union of its
    n-grams. The overlap of a set with a union bounds its overlap with every
    member, so a group is opened only for the sets that reach the bound and
@@ -24,6 +24,7 @@ named by its smallest id, null if it has none.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,8 @@ from casework.llm.tokens import slices
 from casework.session import shared_dir
 
 SPARE_PARTS = 8
+MORE_PARTS = 2
+PAIRED_SETS = 16
 COMMON_KEYS = 200_000
 GROUP_SETS = 32
 BLOCK_SETS = 512
@@ -74,18 +77,24 @@ def bands(percent: int) -> np.ndarray:
     return np.array(edges)
 
 
+def sparse_keys(band: np.ndarray) -> np.ndarray:
+    """The keys of sets with many empty parts, by band."""
+    return mix(band.astype(np.uint64), 4)
+
+
 def signatures(sets: Sets, percent: int, common: tuple[np.ndarray, np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """(key, set) such that any two different sets that are similar enough share a key.
+    """(key, set) such that any two different sets that are similar enough share ``MORE_PARTS`` keys and one more.
 
     If the smaller set has at most ``n`` n-grams, the two differ in at most
-    ``k = n * (100 - percent) / percent``. Of ``k + 1 + spare`` parts more than
-    ``spare`` are then equal. Put all parts in one order, the same for all
-    sets: each set can leave out its last ``spare`` parts, and the first equal
-    part is still there in both. Empty parts are last, and before them those
+    ``k = n * (100 - percent) / percent``. Of ``k + 1 + more + spare`` parts more
+    than ``more + spare`` are then equal. Put all parts in one order, the same
+    for all sets: each set can leave out its last ``spare`` parts, and the first
+    ``more + 1`` equal parts are still there in both. Empty parts are last, and before them those
     that many sets have in common (``common``: sorted keys and their counts),
     such as parts of a widespread passage, and those with the fewest n-grams,
     which sets that share a single passage are most likely to agree on. Sets
-    with more empty parts than can be left out get one key for that.
+    with more empty parts than can be left out get one key for that, which is
+    enough alone (see ``sparse_keys``).
     """
     edges = bands(percent)
     low = np.searchsorted(edges, np.maximum(1, -(-sets.sizes * percent // 100)), "right") - 1
@@ -96,7 +105,7 @@ def signatures(sets: Sets, percent: int, common: tuple[np.ndarray, np.ndarray] |
         differ = (edges[band + 1] - 1) * (100 - percent) // percent
         use = (band <= high) & (differ > 0) & (sets.sizes > 0)
         spare = SPARE_PARTS + differ // 6  # more than a set of that size has empty
-        parts = differ + 1 + spare
+        parts = differ + 1 + MORE_PARTS + spare
         rows = use[sets.owner]
         owner, grams = sets.owner[rows], sets.grams[rows]
         if not len(owner):
@@ -118,7 +127,7 @@ def signatures(sets: Sets, percent: int, common: tuple[np.ndarray, np.ndarray] |
             stays = left > (spare - (parts - filled))[holder]
             key, holder = key[stays], holder[stays]
         sparse = np.flatnonzero(use & (parts - filled > spare))
-        keys += [key, mix(band[sparse].astype(np.uint64), 4)]
+        keys += [key, sparse_keys(band[sparse])]
         owners += [holder, sparse]
     return np.concatenate(keys), np.concatenate(owners)
 
@@ -135,44 +144,74 @@ def _common_keys(batches: Iterator[pa.RecordBatch], length: int, percent: int) -
 
 
 def _keys(batches: Iterator[pa.RecordBatch], length: int, percent: int, common: tuple[np.ndarray, np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """(key, node, other): one row per key of a slice; further sets with that key are linked to its node at once."""
+    """(key, node, other, enough): the sets of a slice by key.
+
+    If a key is ``enough`` to bring sets together, one row stands for all of
+    the slice, and the others are linked to its node at once.
+    """
+    always = np.sort(sparse_keys(np.arange(len(bands(percent)))))
     for whole in batches:
         for batch in slices(whole, "text", SLICE_BYTES):
             sets = Sets(batch.column("text"), length)
             keys, owners = signatures(sets, percent, common)
-            keys, nodes = keys.view(np.int64), sets.nodes[owners].view(np.int64)
-            order = np.lexsort((nodes, keys))
-            keys, nodes = keys[order], nodes[order]
             if not len(keys):
                 continue
+            enough = np.isin(keys, always)
+            keys, nodes = keys.view(np.int64), sets.nodes[owners].view(np.int64)
+            order = np.lexsort((nodes, keys))
+            keys, nodes, enough = keys[order], nodes[order], enough[order]
+            new = np.append(True, (keys[1:] != keys[:-1]) | (nodes[1:] != nodes[:-1]))
+            keys, nodes, enough = keys[new], nodes[new], enough[new]
             new = np.append(True, keys[1:] != keys[:-1])
-            least = nodes[np.flatnonzero(new)][np.cumsum(new) - 1]
-            links = np.unique(np.stack([least, nodes], axis=1)[least != nodes], axis=0)
-            none = np.zeros(new.sum(), dtype=bool)
+            group = np.cumsum(new) - 1
+            enough |= np.bincount(group)[group] > PAIRED_SETS
+            least = nodes[new][group]
+            links = np.unique(np.stack([least, nodes], axis=1)[enough & ~new], axis=0)
+            stays = new | ~enough
+            linked = np.repeat([False, True], [stays.sum(), len(links)])
             yield pa.RecordBatch.from_arrays([
-                pa.array(np.concatenate([keys[new], links[:, 1]])), pa.array(np.concatenate([nodes[new], links[:, 0]])),
-                pa.array(np.concatenate([nodes[new], links[:, 1]]), mask=np.concatenate([~none, np.zeros(len(links), dtype=bool)]))], ["key", "node", "other"])
+                pa.array(np.concatenate([keys[stays], links[:, 1]])), pa.array(np.concatenate([nodes[stays], links[:, 0]])),
+                pa.array(np.concatenate([nodes[stays], links[:, 1]]), mask=~linked), pa.array(np.concatenate([enough[stays], linked[linked]]))], ["key", "node", "other", "enough"])
 
 
 def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by (key, other, node): links between the sets that share a key."""
-    key, first = None, 0
-    for b in batches:
-        if not b.num_rows:
-            continue
-        linked = b.column("other").is_valid().to_numpy(zero_copy_only=False)
-        other = b.column("other").fill_null(0).to_numpy(zero_copy_only=False)
-        keys, nodes = b.column("key").to_numpy(), b.column("node").to_numpy()
-        alone = np.flatnonzero(~linked)
-        a, c = [nodes[linked]], [other[linked]]
-        if len(alone):
-            k, n = keys[alone], nodes[alone]
-            new = np.append(k[0] != key, k[1:] != k[:-1])
-            head = np.append(first, n[new])[np.cumsum(new)]
-            a.append(head[head != n])
-            c.append(n[head != n])
-            key, first = k[-1], head[-1]
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(c))], ["a", "b"])
+    """From rows sorted by (key, other, node): pairs of sets that share a key, with the number of keys that this counts for.
+
+    Of a key that is enough, or that many sets have, each set is paired with one of them only.
+    """
+    enough = MORE_PARTS + 1
+    held = [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, bool)]  # the last key's rows: more may follow
+    for b in chain(batches, [None]):
+        a, c, n = [], [], []
+        if b is not None:
+            linked = b.column("other").is_valid().to_numpy(zero_copy_only=False)
+            a.append(b.column("node").to_numpy()[linked])
+            c.append(b.column("other").fill_null(0).to_numpy()[linked])
+            n.append(np.full(linked.sum(), enough))
+            held = [np.concatenate([h, b.column(name).to_numpy(zero_copy_only=False)[~linked]]) for h, name in zip(held, ("key", "node", "enough"), strict=True)]
+        keys, nodes, sure = held
+        if len(keys):
+            new = np.append(True, keys[1:] != keys[:-1])
+            starts = np.flatnonzero(new)
+            group = np.cumsum(new) - 1
+            many = np.logical_or.reduceat(sure, starts) | (np.diff(np.append(starts, len(keys))) > PAIRED_SETS)
+            star, ended = many[group], np.full(len(keys), b is None) | (group < group[-1])
+            head = nodes[starts][group]
+            some = np.flatnonzero(star & ~new)
+            a.append(head[some])
+            c.append(nodes[some])
+            n.append(np.full(len(some), enough))
+            for far in range(1, PAIRED_SETS):
+                some = np.flatnonzero((keys[far:] == keys[:-far]) & (~star & ended)[far:])
+                a.append(nodes[some])
+                c.append(nodes[some + far])
+                n.append(np.ones(len(some), np.int64))
+            # Of many sets the first stands for those that came so far.
+            left = ~ended & (new | ~star)
+            held = [keys[left], nodes[left], (sure | star)[left]]
+        a, c, n = (np.concatenate([np.empty(0, np.int64), *x]) for x in (a, c, n))
+        apart = a != c
+        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, c)[apart]), pa.array(np.maximum(a, c)[apart]), pa.array(n[apart])], ["a", "b", "keys"])
 
 
 def _members(batches: Iterator[pa.RecordBatch], length: int, wanted: bytes) -> Iterator[pa.RecordBatch]:
@@ -242,9 +281,9 @@ def near_duplicates(docs: DataFrame, words_per_gram: int = 5, percent: int = 80,
     known = often.column("key").to_numpy().view(np.uint64)
     order = np.argsort(known)
     common = spark.sparkContext.broadcast((known[order], often.column("sets").to_numpy()[order]))
-    keys = texts.mapInArrow(lambda b: _keys(b, words_per_gram, percent, common.value), "key long, node long, other long")
-    meets = keys.repartition(F.col("key")).sortWithinPartitions("key", "other", "node").mapInArrow(_meet, "a long, b long")
-    clusters = components(meets).withColumnRenamed("root", "cluster")
+    keys = texts.mapInArrow(lambda b: _keys(b, words_per_gram, percent, common.value), "key long, node long, other long, enough boolean")
+    meets = keys.repartition(F.col("key")).sortWithinPartitions("key", "other", "node").mapInArrow(_meet, "a long, b long, keys long")
+    clusters = components(meets.groupBy("a", "b").agg(F.sum("keys").alias("keys")).where(F.col("keys") > MORE_PARTS).select("a", "b")).withColumnRenamed("root", "cluster")
 
     members = nodes.select("node", F.col("n_shingles").alias("size")).distinct().join(clusters, "node").checkpoint()
     sizes = (members.groupBy("cluster").agg(F.count("*").alias("sets"), F.sum("size").alias("total"))

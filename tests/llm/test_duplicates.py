@@ -4,8 +4,11 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from casework.llm import near_duplicates as near
 from casework.llm.exact_duplicates import drop_copies, mark_copies
 from casework.llm.near_duplicates import near_duplicates
 from casework.llm.repeated_passages import remove_repeats
@@ -116,3 +119,37 @@ def test_any_column_names(spark):
     for result in (mark_copies(clashing), drop_copies(clashing), remove_repeats(clashing, 5)):
         assert all(tuple(r[n] for n in names) == tuple(names) for r in result.collect())
     assert drop_copies(clashing).count() == 2
+
+
+def test_similar_sets_share_several_keys():
+    r = random.Random(3)
+    for n in (12, 40, 150, 600):
+        words = [f"w{r.randrange(10 ** 6)}" for _ in range(n)]
+        texts = [" ".join(words)]
+        for _ in range(40):  # made-up variants with some words changed
+            changed = list(words)
+            for at in r.sample(range(n), r.randint(0, max(1, n // 40))):
+                changed[at] = f"x{r.randrange(10 ** 6)}"
+            texts.append(" ".join(changed))
+        sets = near.Sets(pa.array(texts), 5)
+        keys, owners = near.signatures(sets, 80, (np.empty(0, np.uint64), np.empty(0, np.int64)))
+        held = [set(keys[owners == i].tolist()) for i in range(len(texts))]
+        grams = [set(sets.grams[sets.owner == i].tolist()) for i in range(len(texts))]
+        always = set(near.sparse_keys(np.arange(len(near.bands(80)))).tolist())
+        for i in range(1, len(texts)):
+            if len(grams[0] & grams[i]) * 100 >= 80 * len(grams[0] | grams[i]):
+                both = held[0] & held[i]
+                assert grams[0] == grams[i] or both & always or len(both) > near.MORE_PARTS
+
+
+def test_sets_meet_on_every_key_they_share():
+    rows = [(1, n, False) for n in range(3)] + [(2, 0, False), (2, 2, False), (3, 7, True), (3, 8, False), (3, 9, False)] + [(4, n, False) for n in range(100, 140)]
+    for size in (1, 4, 50):  # groups go on in the next batch
+        batches = [pa.table({"key": pa.array([r[0] for r in part]), "node": pa.array([r[1] for r in part]), "other": pa.nulls(len(part), pa.int64()), "enough": pa.array([r[2] for r in part])}).combine_chunks().to_batches()[0]
+                   for k in range(0, len(rows), size) for part in [rows[k:k + size]]]
+        counts = Counter()
+        for b in near._meet(iter(batches)):
+            for a, c, n in zip(*(x.to_pylist() for x in b.columns), strict=True):
+                counts[a, c] += n
+        assert {p: n for p, n in counts.items() if p[1] < 100} == {(0, 1): 1, (0, 2): 2, (1, 2): 1, (7, 8): near.MORE_PARTS + 1, (7, 9): near.MORE_PARTS + 1}
+        assert {p: n for p, n in counts.items() if p[1] >= 100} == {(100, n): near.MORE_PARTS + 1 for n in range(101, 140)}

@@ -16,7 +16,7 @@ token. Rows are told apart by their order, so ids may repeat or be null.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -83,9 +83,13 @@ def plan(lengths: np.ndarray, window: int) -> tuple[list[list[int]], list[int]]:
     return full, rest
 
 
-def pack(encoded: DataFrame, window: int = 2048, end_id: int = 1, id_col: str = "doc_id", ids_col: str = "ids", keep_ids: bool = True) -> DataFrame:
+def pack(encoded: DataFrame, window: int = 2048, end_id: int = 1, id_col: str = "doc_id", ids_col: str = "ids", keep_ids: bool = True,
+         encode: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] | None = None) -> DataFrame:
     """One row per piece: id, start in its document, length, checksum, document length, sequence, offset there, and the ids.
 
+    With ``encode`` (see ``tokens.encoder``) the rows still hold texts. The task that packs them encodes them first, so
+    that no second Python worker is needed and no ids go back and forth.
+
     ``ids_crc32`` is the checksum of the ids as little-endian 32-bit numbers.
     ``sequence_id`` is unique over the table.
     """
@@ -141,7 +145,7 @@ def pack(encoded: DataFrame, window: int = 2048, end_id: int = 1, id_col: str =
                 yield rows(placed[k:k + 5000])
 
         kinds = [pa.int64()]
-        for batch in batches:
+        for batch in encode(batches) if encode else batches:
             kinds[0] = batch.column(id_col).type
             idents, lists = batch.column(id_col).to_pylist(), batch.column(ids_col)
             for k, ident in enumerate(idents):
@@ -160,4 +164,4 @@ def pack(encoded: DataFrame, window: int = 2048, end_id: int = 1, id_col: str =
                     yield from close(False)
         yield from close(True)
 
-    return encoded.select(id_col, ids_col).mapInArrow(run, T.StructType(fields))
+    return (encoded if encode else encoded.select(id_col, ids_col)).mapInArrow(run, T.StructType(fields))

@@ -52,8 +52,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    ids = tokens.encode(table(spark, folder, "documents").select("doc_id", "text"), vocabulary())
-    return packing.pack(ids, SEQUENCE_TOKENS, keep_ids=False)
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return packing.pack(docs, SEQUENCE_TOKENS, keep_ids=False, encode=tokens.encoder(spark, vocabulary()))
 
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:

@@ -74,7 +74,7 @@ class WordTokens:
         pieces, out = list(pieces), {}
         for k in range(0, len(pieces), 2000):
             some = pieces[k:k + 2000]
-            ids = np.array(self.library.encode(" ".join(some), add_special_tokens=False).ids, dtype="<i4")
+            ids = np.array(self.library.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, dtype="<i4")
             ends = (np.flatnonzero(self.ends[ids]) + 1) * 4
             if len(ends) != len(some):
                 raise ValueError("a piece did not end in one word end")
@@ -91,6 +91,16 @@ class WordTokens:
             return [w for w in SPACE.split(text) if w]
         return text.split()
 
+    @staticmethod
+    def lower(words: pa.Array) -> list[str]:
+        """Words without white space in lower case, all as one text whose line breaks keep them apart."""
+        if not len(words):
+            return []
+        text = "\n".join(words.to_numpy(zero_copy_only=False))
+        if not text.isascii():
+            text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
+        return text.lower().split("\n")
+
     def _learn(self, words: set[str]) -> None:
         """Puts the encodings of ``words`` among the recent ones."""
         if len(self.recent) > RECENT_WORDS:
@@ -117,7 +127,7 @@ class WordTokens:
             chosen[special] = True
             plain = pc.if_else(pa.array(chosen), "", texts)
         w = words(pc.replace_substring_regex(plain, WIDE_SPACE, " "), BETWEEN_SPACES, KINDS)
-        distinct = [x.lower() if x.isascii() else "".join(self.words(x)) for x in w.distinct.to_numpy(zero_copy_only=False)]
+        distinct = self.lower(w.distinct)
         self._learn(set(distinct))
         ids = list(map(self.recent.__getitem__, distinct))
         sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
@@ -184,20 +194,25 @@ def slices(batch: pa.RecordBatch, text_col: str, size: int = 4 * SLICE_CHARS) ->
         start = end
 
 
+def encoder(spark: SparkSession, tokenizer: str, text_col: str = "text", ids_col: str = "ids", kind: Callable[[str], WordTokens] = WordTokens) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """What a task does to its Arrow batches: the text makes way for its token ids, the last column."""
+    name = shipped(spark, tokenizer)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = loaded(kind, SparkFiles.get(name))
+        for whole in batches:
+            rest = [c for c in whole.schema.names if c not in (text_col, ids_col)]
+            for batch in slices(whole, text_col):
+                yield pa.RecordBatch.from_arrays([*map(batch.column, rest), words.encode_column(batch.column(text_col))], [*rest, ids_col])
+
+    return run
+
+
 def encode(docs: DataFrame, tokenizer: str, text_col: str = "text", ids_col: str = "ids", kind: Callable[[str], WordTokens] = WordTokens) -> DataFrame:
     """``docs`` with the text replaced by its token ids (array of int).
 
     A column that already has the name of ``ids_col`` is replaced.
     """
-    name = shipped(docs.sparkSession, tokenizer)
     rest = [f for f in docs.schema.fields if f.name not in (text_col, ids_col)]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = loaded(kind, SparkFiles.get(name))
-        for whole in batches:
-            for batch in slices(whole, text_col):
-                ids = encoder.encode_column(batch.column(text_col))
-                yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in rest), ids], [*(f.name for f in rest), ids_col])
-
     out = T.StructType([*rest, T.StructField(ids_col, T.ArrayType(T.IntegerType(), True))])
-    return docs.select(*(f"`{f.name}`" for f in rest), f"`{text_col}`").mapInArrow(run, out)
+    return docs.select(*(f"`{f.name}`" for f in rest), f"`{text_col}`").mapInArrow(encoder(docs.sparkSession, tokenizer, text_col, ids_col, kind), out)

@@ -56,6 +56,13 @@ def test_packs_hold_every_token_once(docs):
     assert pieces.keys() == ids.keys()
 
 
+def test_texts_are_encoded_where_they_are_packed(spark, docs):
+    encoded = packing.pack(tokens.encode(docs, VOCABULARY), 256)
+    packed = packing.pack(docs, 256, encode=tokens.encoder(spark, VOCABULARY))
+    assert packed.collect() == encoded.collect()
+    assert packed._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+
+
 def test_fill_comes_as_close_as_any_choice():
     r = random.Random(5)
     for _ in range(200):

@@ -24,6 +24,7 @@ from casework.operators import quality
 from casework.operators.constraints import CORE_RULES, EXT_RULES, check_constraints, enforce
 from casework.operators.joins import hot_keys
 from casework.plans import load, reports, transform, views
+from casework.session import COMPRESSION
 from casework.sources.tables import RawTables
 from casework.sources.warehouse import CORE_TABLES, EXT_TABLES, Warehouse
 
@@ -84,7 +85,7 @@ def stage_raw(raw: RawTables, folder: str) -> tuple[int, int]:
     for name in ("customer_records", "complaint_records", "resolution_records", "severity_levels",
                  "complaint_types", "staged_batches"):
         df = getattr(raw, name)
-        df.write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+        df.write.mode("overwrite").parquet(f"{folder}/{name}.parquet", compression=COMPRESSION)
         if name in ("customer_records", "complaint_records"):
             n_in += _count(df)
             n_out += _count(raw.spark.read.parquet(f"{folder}/{name}.parquet"))
@@ -97,8 +98,8 @@ def core_transform(raw: RawTables, folder: str, cfg: RunConfig) -> tuple[int, in
     hot = hot_keys(raw.complaint_records.select("customer_uuid"), "customer_uuid", cfg.skew_fraction)
     customers = transform.core_customers(raw.customer_records)
     complaints = transform.core_complaints(raw.complaint_records, customers, sev, cfg, hot, extra=["created_at"])
-    customers.write.mode("overwrite").parquet(f"{folder}/customers")
-    complaints.write.mode("overwrite").parquet(f"{folder}/complaints")
+    customers.write.mode("overwrite").parquet(f"{folder}/customers", compression=COMPRESSION)
+    complaints.write.mode("overwrite").parquet(f"{folder}/complaints", compression=COMPRESSION)
     spark = raw.spark
     t_cust = spark.read.parquet(f"{folder}/customers")
     t_comp = spark.read.parquet(f"{folder}/complaints")
@@ -281,8 +282,12 @@ def ext_load_staged(spark: SparkSession, wh: Warehouse, transformed: str, raw: R
     """
     customers, complaints = (spark.read.parquet(f"{transformed}/{n}") for n in ("customers", "complaints"))
     hot = hot_keys(complaints.select("customer_uuid"), "customer_uuid", cfg.skew_fraction)
-    counts = ext_load(spark, wh, load.plan_ext_load_of(customers, complaints, cfg, hot),
-                      core_lookups(raw.severity_levels, raw.complaint_types), f"{work}/quarantine")
+    plan = load.plan_ext_load_of(customers, complaints, cfg, hot)
+    # Checked, written and read for resolutions: the wide rows are joined with their ids only once.
+    plan.complaints = load.materialize(plan.complaints)
+    plan.resolutions = load.derive_resolutions(plan.complaints, cfg)
+    counts = ext_load(spark, wh, plan, core_lookups(raw.severity_levels, raw.complaint_types),
+                      f"{work}/quarantine")
     matched = raw.resolution_records.join(wh.read("complaints").select("complaint_uuid"), "complaint_uuid", "left_semi")
     reports.load_statistics_ext(wh.read("customers"), wh.read("complaints"), matched).write.mode("overwrite").parquet(
         f"{work}/statistics")
@@ -350,7 +355,7 @@ def run_ext(spark: SparkSession, source: str, work: str, cfg: RunConfig, raise_o
 
 def ext_transform_customers(raw: RawTables, folder: str, cfg: RunConfig) -> int:
     """Write the ext-cleaned customers to ``folder``/customers; return their count."""
-    transform.ext_customers(raw.customer_records, cfg).write.mode("overwrite").parquet(f"{folder}/customers")
+    transform.ext_customers(raw.customer_records, cfg).write.mode("overwrite").parquet(f"{folder}/customers", compression=COMPRESSION)
     return raw.spark.read.parquet(f"{folder}/customers").count()
 
 
@@ -363,7 +368,7 @@ def ext_transform_complaints(raw: RawTables, folder: str, sev: SeverityRules, cf
         raise ValueError("unparseable complaint dates in strict mode")
     comp.quarantined.select(F.lit("complaint").alias("kind"), "record_seq", "reason").write.mode(
         "overwrite").parquet(f"{folder}/quarantine")
-    comp.kept.write.mode("overwrite").parquet(f"{folder}/complaints")
+    comp.kept.write.mode("overwrite").parquet(f"{folder}/complaints", compression=COMPRESSION)
     return raw.spark.read.parquet(f"{folder}/complaints").count()
 
 

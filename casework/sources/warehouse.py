@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from casework import schemas
-from casework.session import path_exists
+from casework.session import COMPRESSION, path_exists
 
 CORE_TABLES = {
     "severity_levels": schemas.LOOKUP_SEVERITY,
@@ -57,10 +57,10 @@ class Warehouse:
         return conform(df, self.tables[name])
 
     def overwrite(self, name: str, df: DataFrame) -> None:
-        self.conform(name, df).write.mode("overwrite").parquet(self.path(name))
+        self.conform(name, df).write.mode("overwrite").parquet(self.path(name), compression=COMPRESSION)
 
     def append(self, name: str, df: DataFrame) -> None:
-        self.conform(name, df).write.mode("append").parquet(self.path(name))
+        self.conform(name, df).write.mode("append").parquet(self.path(name), compression=COMPRESSION)
 
     def reset(self, lookups: dict[str, DataFrame]) -> None:
         """Drop and recreate every table empty, then seed the lookups."""

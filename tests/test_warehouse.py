@@ -6,6 +6,7 @@ from casework.config import RunConfig
 from casework.jobs import runs, warehouse
 from casework.jobs.context import JobContext
 from casework.operators.keys import assign_dense_ids
+from casework.plans import load
 from casework.sources.warehouse import CORE_TABLES, Warehouse
 
 
@@ -226,3 +227,19 @@ def test_ext_load_looks_up_customers_without_carrying_texts(spark, small):
                                  transform.ext_complaints(ctx.raw.complaint_records, ctx.sev, ctx.cfg).kept, ctx.cfg)
     read = plan.quarantine.inputFiles()
     assert read and all("complaint_text" not in spark.read.parquet(f).columns for f in read)
+
+
+def test_ext_load_joins_complaints_with_their_ids_once(spark, small, work, monkeypatch):
+    planned = []
+    plan_of = load.plan_ext_load_of
+    monkeypatch.setattr(load, "plan_ext_load_of", lambda *args: planned.append(plan_of(*args)) or planned[-1])
+    warehouse.load_ext(spark, small, root=work)
+    for rows in (planned[0].complaints, planned[0].resolutions):
+        assert "Join" not in rows._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_stored_tables_are_compressed(spark, small, work):
+    warehouse.load_core(spark, small, root=work)
+    files = [f for name in ("customers", "complaints") for f in spark.read.parquet(f"{work}/{name}").inputFiles()]
+    assert files and all(".zstd." in f for f in files)
+    assert all(".zstd." in f for f in load.materialize(spark.range(3)).inputFiles())

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casework.config import RunConfig
-from casework.functions import dates, text
-from casework.functions.rules import classify_into
+from casework.functions import dates
 from casework.jobs.context import JobContext
 from casework.jobs.fields import classified
 from casework.operators import quality
 from casework.operators.joins import salted_join
 from casework.operators.lookups import checked_broadcast
-from casework.plans import reports, transform
+from casework.operators.prepare import complaint_complete
+from casework.plans import load, reports, transform
 from casework.session import new_work_dir
 
 NON_CONTENT = ("record_seq", "batch_id", "created_at")
@@ -66,14 +66,18 @@ def quarantine_rejects(spark: SparkSession, source: str, cfg: RunConfig | None =
     unknown_severity, unknown_type, duplicate. Customer reasons: null_key,
     duplicate. Together with the loaded rows this covers every record once.
     """
-    ctx = JobContext(spark, source, cfg, text=False)
-    raw, core = ctx.raw, ctx.core
+    ctx = JobContext(spark, source, cfg)
+    raw = ctx.raw
     known = raw.customer_records.where(F.col("customer_uuid").isNotNull()).select("customer_uuid").distinct() \
         .withColumn("_known", F.lit(True))
-    c = raw.complaint_records.select(
-        "record_seq", "complaint_uuid", "customer_uuid", "complaint_type", "complaint_date", "severity",
-        dates.parse_timestamp("complaint_date").alias("_ts"), text.clean_text("complaint_text").alias("_clean"))
-    c = classify_into(c, ctx.sev, "_clean", "severity", "_sev").drop("_clean", "severity")
+    # Texts are cleaned and classified once, for the load and for the reasons.
+    c = load.materialize(transform.enrich_core_complaints(raw.complaint_records, ctx.sev, ctx.cfg).select(
+        "record_seq", "complaint_uuid", "customer_uuid", "complaint_type", F.col("severity_derived").alias("severity"),
+        F.lit("").alias("complaint_text"), F.col("complaint_ts").alias("complaint_date"),
+        F.col("complaint_date").isNull().alias("_dateless"), "created_at"))
+    core = load.plan_core_load(ctx.core_customers, c.where(complaint_complete("complaint_date")), raw.severity_levels,
+                               raw.complaint_types, raw.resolution_records, ctx.cfg, hot_customers=ctx.hot_customers)
+    c = c.drop("complaint_text", "created_at")
     c = salted_join(c, known, "customer_uuid", "left", ctx.hot_customers, ctx.cfg.salt_buckets)
     types = ctx.raw.complaint_types.select(F.col("type_name").alias("complaint_type")).distinct().withColumn("_typed", F.lit(True))
     c = c.join(checked_broadcast(types), "complaint_type", "left")
@@ -81,10 +85,10 @@ def quarantine_rejects(spark: SparkSession, source: str, cfg: RunConfig | None =
     c = c.join(loaded_c, "record_seq", "left")
     reason = (
         F.when(F.col("complaint_uuid").isNull() | F.col("customer_uuid").isNull(), "null_key")
-        .when(F.col("complaint_date").isNotNull() & F.col("_ts").isNull(), "bad_date")
-        .when(F.col("complaint_date").isNull(), "missing_date")
+        .when(F.col("_dateless"), "missing_date")
+        .when(F.col("complaint_date").isNull(), "bad_date")
         .when(F.col("_known").isNull(), "orphan")
-        .when(~F.coalesce(F.col("_sev").isin(*ctx.sev.names()), F.lit(False)), "unknown_severity")
+        .when(~F.coalesce(F.col("severity").isin(*ctx.sev.names()), F.lit(False)), "unknown_severity")
         .when(F.col("_typed").isNull(), "unknown_type")
         .when(F.col("_loaded").isNull(), "duplicate")
     )

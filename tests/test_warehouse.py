@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from casework.config import RunConfig
-from casework.jobs import runs, warehouse
+from casework.jobs import quality, runs, warehouse
 from casework.jobs.context import JobContext
 from casework.operators.keys import assign_dense_ids
 from casework.plans import load
@@ -243,3 +243,14 @@ def test_stored_tables_are_compressed(spark, small, work):
     files = [f for name in ("customers", "complaints") for f in spark.read.parquet(f"{work}/{name}").inputFiles()]
     assert files and all(".zstd." in f for f in files)
     assert all(".zstd." in f for f in load.materialize(spark.range(3)).inputFiles())
+
+
+def test_core_load_and_quarantine_clean_texts_once(spark, small, work, monkeypatch):
+    given = []
+    plan = load.plan_core_load
+    monkeypatch.setattr(load, "plan_core_load", lambda customers, complaints, *args, **named: given.append(complaints) or plan(customers, complaints, *args, **named))
+    warehouse.load_core(spark, small, root=work)
+    quality.quarantine_rejects(spark, small)
+    assert len(given) == 2
+    for complaints in given:
+        assert "regexp_replace" not in complaints._jdf.queryExecution().optimizedPlan().toString()

@@ -19,6 +19,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -42,7 +43,8 @@ class TreeEncoder(WordTokens):
 
     def load(self, path: str, model: dict) -> None:
         vocab: dict[str, int] = model["vocab"]
-        self.spelling = {i: s for s, i in vocab.items()} | {i: s for s, i in self.added.items()}
+        spelling = {i: s for s, i in vocab.items()} | {i: s for s, i in self.added.items()}
+        self.spelling = pa.array([spelling.get(i) for i in range(max(spelling) + 1)], pa.string())
         self.inner = {s: i for s, i in vocab.items() if not s.endswith(WORD_END)}
         self.final = {s.removesuffix(WORD_END): i for s, i in vocab.items() if s.endswith(WORD_END) and s != WORD_END}
         self.width = {i: len(s) for s, i in self.inner.items()} | {i: len(s) for s, i in self.final.items()}
@@ -142,9 +144,13 @@ class TreeEncoder(WordTokens):
             before = s
         return out
 
-    def decode(self, ids: Iterable[int]) -> str:
+    def decode_column(self, ids: pa.ListArray) -> pa.StringArray:
         """The tokens' own spellings, joined by spaces: this vocabulary has no rule that undoes its spelling."""
-        return " ".join(map(self.spelling.__getitem__, ids))
+        ends = np.cumsum(pc.list_value_length(ids).fill_null(0).to_numpy(zero_copy_only=False))
+        spelled = self.spelling.take(ids.flatten())
+        if spelled.null_count:
+            raise ValueError("an id stands for no token")
+        return pc.binary_join(pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), spelled), " ")
 
 
 def encode(docs: DataFrame, tokenizer: str, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
@@ -162,8 +168,7 @@ def decode(encoded: DataFrame, tokenizer: str, ids_col: str = "ids", decoded_col
         for batch in batches:
             for k in range(0, batch.num_rows, 500):
                 part = batch.slice(k, 500)
-                texts = [encoder.decode(x.values.to_pylist()) if x.is_valid else "" for x in part.column(ids_col)]
-                yield pa.RecordBatch.from_arrays([*(part.column(f.name) for f in rest), pa.array(texts, pa.string())], [*(f.name for f in rest), decoded_col])
+                yield pa.RecordBatch.from_arrays([*(part.column(f.name) for f in rest), encoder.decode_column(part.column(ids_col))], [*(f.name for f in rest), decoded_col])
 
     out = T.StructType([*rest, T.StructField(decoded_col, T.StringType())])
     return encoded.select(*(f"`{f.name}`" for f in rest)).mapInArrow(run, out)

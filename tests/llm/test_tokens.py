@@ -6,6 +6,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -85,3 +86,11 @@ def test_counts_for_every_limit(spark, docs):
     for limit in (0, 1, 77, 1024, 10**6):
         assert token_counts.kept_tokens(sums, limit).first().tokens == sum(min(n, limit) for n in lengths)
     assert token_counts.length_quantile(sums, 0.5).first().n_tokens == sorted(lengths)[(len(lengths) - 1) // 2]
+
+
+def test_columns_of_ids_are_decoded_whole(library):
+    encoder = bpe.TreeEncoder(VOCABULARY)
+    ids = pa.array([[7], [320, 5, 1], None, [], [600]], pa.list_(pa.int32()))
+    assert encoder.decode_column(ids.slice(1)).to_pylist() == [library.decode([320, 5, 1], skip_special_tokens=False), "", "", library.decode([600])]
+    with pytest.raises(ValueError, match="no token"):
+        encoder.decode_column(pa.array([[None]], pa.list_(pa.int32())))

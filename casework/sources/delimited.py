@@ -26,16 +26,18 @@ CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "emptyValue": "", "mode"
 JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "false"}
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "csv") -> int:
+def write_table(df: DataFrame, path: str, fmt: str = "csv", compression: str = "none") -> int:
     """Overwrite ``path`` with ``df``; return the rows written.
 
+    ``compression`` is a codec such as gzip; ``read_table`` knows it by the files' names.
+
     The count is observed while writing, so the data is read once.
     """
     if fmt not in FORMATS:
         raise ValueError(f"unsupported format {fmt!r}; use one of {FORMATS}")
     obs = Observation()
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    writer = observed.write.mode("overwrite").option("maxRecordsPerFile", FILE_ROWS)
+    writer = observed.write.mode("overwrite").options(maxRecordsPerFile=FILE_ROWS, compression=compression)
     if fmt == "csv":
         writer.options(**CSV_OPTIONS).csv(path)
     else:

@@ -64,3 +64,10 @@ def test_json_files_are_compressed(spark, small, work):
     envelope.write_json_lines(RawTables(spark, small).complaint_records, f"{work}/lines")
     names = spark.read.text(f"{work}/lines").select(F.input_file_name().alias("n")).distinct().collect()
     assert names and all(r.n.endswith(".json.gz") for r in names)
+
+
+def test_csv_files_may_be_compressed(spark, work):
+    df = spark.createDataFrame([(1, "two\nlines"), (2, ""), (3, None)], "n int, t string")
+    assert delimited.write_table(df, f"{work}/t", compression="gzip") == 3
+    back = delimited.read_table(spark, f"{work}/t", df.schema)
+    assert all(f.endswith(".csv.gz") for f in back.inputFiles()) and sorted(back.collect()) == sorted(df.collect())

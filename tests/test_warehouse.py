@@ -254,3 +254,22 @@ def test_core_load_and_quarantine_clean_texts_once(spark, small, work, monkeypat
     assert len(given) == 2
     for complaints in given:
         assert "regexp_replace" not in complaints._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_analytic_views_find_resolutions_before_customers(spark, small):
+    ctx = JobContext(spark, small, text=False)
+    for view in (ctx.analytics, ctx.analytics_ext):
+        joins = [line for line in view._jdf.queryExecution().optimizedPlan().toString().split("\n") if "Join " in line]
+        at = {key: [i for i, line in enumerate(joins) if key in line] for key in ("customer_id", "complaint_uuid")}
+        assert min(at["customer_id"]) < min(at["complaint_uuid"])
+
+
+def test_ext_ids_are_found_from_keys_and_a_flag(spark, small, monkeypatch):
+    from casework.plans import load
+
+    stored, store = [], load.store_with_ids
+    monkeypatch.setattr(load, "store_with_ids", lambda df, *args, **named: stored.append(df) or store(df, *args, **named))
+    JobContext(spark, small).ext
+    plan = stored[-1]._jdf.queryExecution().optimizedPlan().toString()
+    # Whether a record is whole is known before repeats are gathered, without its text.
+    assert plan.index("Window") < plan.index("AS whole") < plan.index("complaint_text", plan.index("AS whole"))

@@ -23,6 +23,7 @@ from casework.functions.rules import SeverityRules
 from casework.operators import quality
 from casework.operators.constraints import CORE_RULES, EXT_RULES, check_constraints, enforce
 from casework.operators.joins import hot_keys
+from casework.operators.numbered import keep_first_in_place
 from casework.plans import load, reports, transform, views
 from casework.session import COMPRESSION
 from casework.sources.tables import RawTables
@@ -355,7 +356,7 @@ def run_ext(spark: SparkSession, source: str, work: str, cfg: RunConfig, raise_o
 
 def ext_transform_customers(raw: RawTables, folder: str, cfg: RunConfig) -> int:
     """Write the ext-cleaned customers to ``folder``/customers; return their count."""
-    transform.ext_customers(raw.customer_records, cfg).write.mode("overwrite").parquet(f"{folder}/customers", compression=COMPRESSION)
+    transform.ext_customers(raw.customer_records, cfg, keep_first_in_place).write.mode("overwrite").parquet(f"{folder}/customers", compression=COMPRESSION)
     return raw.spark.read.parquet(f"{folder}/customers").count()
 
 
@@ -363,7 +364,7 @@ def ext_transform_complaints(raw: RawTables, folder: str, sev: SeverityRules, cf
     """Quarantine bad dates, write the ext-cleaned complaints (with imputed
     hours) to ``folder``/complaints; return their count. In strict mode any
     unparseable date fails the job before anything is written."""
-    comp = transform.ext_complaints(raw.complaint_records, sev, cfg)
+    comp = transform.ext_complaints(raw.complaint_records, sev, cfg, keep_first_in_place)
     if cfg.strict_dates and comp.quarantined.limit(1).count():
         raise ValueError("unparseable complaint dates in strict mode")
     comp.quarantined.select(F.lit("complaint").alias("kind"), "record_seq", "reason").write.mode(

@@ -309,7 +309,8 @@ def ext_reports(wh: Warehouse, resolution_records: DataFrame, cfg: RunConfig) ->
         "resolved_by_type": reports.resolved_by_type(analytics),
         "satisfaction_by_region": reports.satisfaction_by_region(analytics),
         "daily_trend_ext": reports.daily_trend_ext(summary, cfg),
-        "analytics_preview": reports.analytics_preview(analytics),
+        "analytics_preview": reports.analytics_preview(views.first_of_analytics_ext(
+            wh.read("complaints"), wh.read("customers"), wh.read("severity_levels"), resolution_records, cfg)),
         "summary_by_day": reports.summary_by_day(summary),
         "severity_counts": reports.severity_counts(wh.read("complaints")),
     }

@@ -44,3 +44,24 @@ def test_resolution_hours_quantiles_bound(spark, small):
         assert g.record_count == len(r.hs)
         for q, v in ((0.5, g.p50), (0.9, g.p90), (0.99, g.p99)):
             assert within_rank_bound(r.hs, q, v)
+
+
+def test_first_ext_rows_are_found_without_joining_all(spark, small, work):
+    from casework.jobs import warehouse
+    from casework.plans import pipeline
+    from casework.sources.warehouse import EXT_TABLES, Warehouse
+
+    warehouse.load_ext(spark, small, root=work)
+    ctx, stored = JobContext(spark, small), Warehouse(spark, f"{work}/warehouse", EXT_TABLES)
+    preview = pipeline.ext_reports(stored, ctx.raw.resolution_records, ctx.cfg)["analytics_preview"]
+    view = pipeline.ext_views(stored, ctx.raw.resolution_records, ctx.cfg)["complaint_analytics_ext"]
+    assert preview.collect() == plans_reports.analytics_preview(view).collect() and preview.count() == 10
+    plan = preview._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("complaint_text") and "Join LeftSemi" in plan and "GlobalLimit" in plan[plan.index("Join"):]
+
+
+def test_rows_are_compared_by_short_digests(spark):
+    from casework.operators.quality import row_digest
+
+    digest = spark.range(1).select(row_digest(["id"]).alias("d")).first().d
+    assert isinstance(digest, bytes | bytearray) and len(digest) == 32

@@ -44,7 +44,7 @@ def row_digest(columns: list[str]) -> F.Column:
     JSON keeps field boundaries and tells NULL (field absent) from '', so
     equal digests mean equal rows up to a SHA-256 collision.
     """
-    return F.sha2(F.to_json(F.struct(*columns)), 256)
+    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))
 
 
 def duplicate_rows(df: DataFrame, columns: list[str], table_name: str) -> DataFrame:

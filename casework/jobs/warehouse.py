@@ -186,8 +186,8 @@ def load_core_into(spark: SparkSession, source: str, root: str, cfg: RunConfig |
     """Load the source's records into the core warehouse at ``root``."""
     ctx = JobContext(spark, source, cfg)
     wh = Warehouse(spark, root, CORE_TABLES)
-    # Stored first, so that texts are cleaned and classified only once.
-    counts = pipeline.core_load(spark, wh, ctx.core_customers, load.materialize(ctx.core_complaints), ctx.raw.severity_levels,
+    # Stored first, so that texts are cleaned and classified only once. The load removes orphans.
+    counts = pipeline.core_load(spark, wh, ctx.core_customers, load.materialize(ctx.complete_complaints), ctx.raw.severity_levels,
                                 ctx.raw.complaint_types, ctx.raw.resolution_records, ctx.cfg, ctx.hot_customers)
     return wh, counts
 

@@ -98,7 +98,7 @@ def core_transform(raw: RawTables, folder: str, cfg: RunConfig) -> tuple[int, in
     sev = SeverityRules.from_table(raw.severity_levels)
     hot = hot_keys(raw.complaint_records.select("customer_uuid"), "customer_uuid", cfg.skew_fraction)
     customers = transform.core_customers(raw.customer_records)
-    complaints = transform.core_complaints(raw.complaint_records, customers, sev, cfg, hot, extra=["created_at"])
+    complaints = transform.core_complaints_in_place(raw.complaint_records, customers, sev, cfg, hot, extra=["created_at"])
     customers.write.mode("overwrite").parquet(f"{folder}/customers", compression=COMPRESSION)
     complaints.write.mode("overwrite").parquet(f"{folder}/complaints", compression=COMPRESSION)
     spark = raw.spark
